@@ -13,7 +13,9 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     shuffle carries no more than needed. Copies are exact, so any copy will do.
     """
     cols = ["id", *[c for c in columns if c != "id"]]
-    return lines.select(*cols).dropDuplicates(["id"])
+    # Copies are exact, so de-duplicating the projected columns equals keeping
+    # one row per id, and plans as a hash aggregate with a map-side combine.
+    return lines.select(*cols).distinct()
 
 
 def sold_lines(lines: DataFrame, *columns: str) -> DataFrame:

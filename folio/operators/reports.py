@@ -59,6 +59,30 @@ def units_per_product(lines: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("units"))
 
 
+def ranking_with_details(per: DataFrame, products: DataFrame, score: str, k: int, pad: bool,
+                         seed: int, *columns: str) -> DataFrame:
+    """Top k of a per-product score, with product columns, in one plan.
+
+    The per-product scores are joined once to the product dimension (a full
+    outer join when padding, so unsold products are candidates with score 0,
+    and sold ids missing from products keep null details). A single bounded
+    top-k then orders ranked rows first (score descending, ties to the smaller
+    id) and padding after them in a seeded hash order.
+    """
+    dims = products.select(F.col("id").alias("product_id"), *columns)
+    if pad:
+        joined = per.withColumn("__sold", F.lit(True)).join(dims, "product_id", "full_outer")
+        sold = F.coalesce(F.col("__sold"), F.lit(False))
+        dtype = dict(per.dtypes)[score]
+        joined = joined.withColumn(score, F.coalesce(F.col(score), F.lit(0).cast(dtype)))
+        order = [sold.desc(), F.col(score).desc(),
+                 F.when(sold, F.col("product_id")).asc_nulls_last(),
+                 stable_hash_order(seed, "product_id").asc(), F.col("product_id").asc()]
+        return ranked(joined, order, k).drop("__sold")
+    top = ranked(per, [F.desc(score), F.asc("product_id")], k)
+    return product_details(top, products, *columns)
+
+
 def best_sellers(lines: DataFrame, products: DataFrame, k: int = 10, pad: bool = True,
                  seed: int = 0) -> DataFrame:
     """Top k products by units sold (ties to the smaller id), with title and price.
@@ -66,11 +90,8 @@ def best_sellers(lines: DataFrame, products: DataFrame, k: int = 10, pad: bool =
     Lines of every order status count; repeated line deliveries count once. A
     ranking shorter than k is padded with other products at 0 units.
     """
-    top = ranked(units_per_product(lines), [F.desc("units"), F.asc("product_id")], k)
-    if pad:
-        top = pad_top_k(top, products, k, "units", seed)
-    return product_details(top, products, "title", "price").select(
-        "rank", "product_id", "title", "price", "units")
+    return ranking_with_details(units_per_product(lines), products, "units", k, pad, seed,
+                                "title", "price").select("rank", "product_id", "title", "price", "units")
 
 
 def best_revenue(lines: DataFrame, products: DataFrame, k: int = 10, mode: str = "reference",
@@ -91,10 +112,9 @@ def best_revenue(lines: DataFrame, products: DataFrame, k: int = 10, mode: str =
         per = sold.groupBy("product_id").agg(
             F.sum(net_amount()).cast(WIDE_MONEY).alias("revenue"),
             F.sum("quantity").cast("long").alias("units"))
-    top = ranked(per, [F.desc("revenue"), F.asc("product_id")], k)
     if pad:
-        top = pad_top_k(top.drop("units"), products, k, "revenue", seed)
-    return product_details(top, products, "title")
+        per = per.drop("units")
+    return ranking_with_details(per, products, "revenue", k, pad, seed, "title")
 
 
 def true_revenue_ranking(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -190,8 +210,7 @@ def intake_statistics(costs: DataFrame, products: DataFrame, from_date: int = 0,
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Per UTC calendar day: distinct orders, lines, units and net revenue."""
-    distinct = lines.select("id", "created_at", "order_id", "quantity", "price", "discount") \
-        .dropDuplicates(["id"])
+    distinct = lines.select("id", "created_at", "order_id", "quantity", "price", "discount").distinct()
     return (distinct.withColumn("day", F.to_date(F.timestamp_seconds("created_at")))
             .groupBy("day")
             .agg(F.count_distinct("order_id").alias("orders"),
@@ -219,7 +238,7 @@ def approx_best_sellers(lines: DataFrame, products: DataFrame, k: int = 10,
     candidates = raw.orderBy(F.desc("raw_units"), F.asc("product_id")) \
         .limit(candidates_factor * k).select("product_id")
     exact = (named.join(F.broadcast(candidates), "product_id", "left_semi")
-             .select("id", "product_id", "quantity").dropDuplicates(["id"])
+             .select("id", "product_id", "quantity").distinct()
              .groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units")))
     top = ranked(exact, [F.desc("units"), F.asc("product_id")], k)
     return product_details(top, products, "title").select("rank", "product_id", "title", "units")
