@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from folio.schemas import SHOP_TABLES
@@ -24,10 +25,16 @@ def duckdb_frame(tables_dir: str, sql: str):
 def _norm(v, places):
     if v is None:
         return None
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
-        return tuple(_norm(x, places) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, places) for x in v.tolist())
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v)
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
