@@ -2,7 +2,7 @@ import pytest
 
 from folio.operators import documents
 from folio.plans import documents as jobs
-from conftest import make_df
+from helpers import make_df
 from oracle import assert_same
 
 CASES = [

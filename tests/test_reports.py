@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import reports
 from folio.plans import reports as jobs
-from conftest import make_df
+from helpers import make_df
 from oracle import assert_same
 
 
