@@ -31,3 +31,18 @@ def csv_import(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def with_day(df: DataFrame, column: str = "created_at") -> DataFrame:
     """Add ``day``, the UTC calendar date of an epoch-seconds column."""
     return df.withColumn("day", F.to_date(F.timestamp_seconds(column)))
+
+
+def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each table of a new snapshot to its own folder under ``folder``.
+
+    Parquet has no multi-table transaction, so a snapshot is complete only when
+    every table is written; readers switch to the folder afterwards, and inputs
+    are never overwritten.
+    """
+    paths = {}
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    return paths
