@@ -7,6 +7,10 @@ that a number sent as text, a cut-short body or a missing key are told apart.
 
 from __future__ import annotations
 
+import json
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,82 +55,110 @@ def is_number(variant: Column, key: str) -> Column:
     return F.coalesce(t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "FLOAT"), F.lit(False))
 
 
-def whole_value(variant: Column, key: str) -> Column:
-    """The key's value as a long when it is a whole JSON number that fits; otherwise null."""
-    d = F.try_variant_get(variant, f"$.{key}", "decimal(38,6)")
-    whole = is_number(variant, key) & (d == F.floor(d))
-    return F.when(whole, F.try_variant_get(variant, f"$.{key}", "bigint"))
-
-
 def is_object(variant: Column) -> Column:
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
 
 
+_SPARK_TYPES = {"string": "string", "int": "int", "bigint": "bigint", "boolean": "boolean"}
+_INT_MAX = 2147483647
+
+
+def _is_whole(value) -> bool:
+    return (isinstance(value, (int, float)) and not isinstance(value, bool)
+            and math.isfinite(value) and value == int(value))
+
+
+def _check_body(action: str, body) -> tuple[str | None, dict | None]:
+    """(problem, parsed object) for one request body; problem is None when valid."""
+    try:
+        obj = json.loads(body)
+    except (TypeError, ValueError):
+        return "unparsable_body", None
+    if not isinstance(obj, dict):
+        return "body_not_object", None
+    if action not in REQUIRED_KEYS:
+        return "unknown_action", obj
+    for key, kind in REQUIRED_KEYS[action]:
+        value = obj.get(key)
+        if kind == "string":
+            ok = isinstance(value, str)
+        elif kind == "number":
+            ok = isinstance(value, (int, float)) and not isinstance(value, bool)
+        else:
+            lo, hi = WHOLE_BOUNDS[key]
+            ok = _is_whole(value) and lo <= value <= (hi if hi is not None else _INT_MAX)
+        if not ok:
+            return f"bad_{key}", obj
+    return None, obj
+
+
+def _typed(value, dtype: str):
+    if dtype == "string":
+        return value if isinstance(value, str) else None
+    if dtype == "boolean":
+        return value if isinstance(value, bool) else None
+    if not isinstance(value, (int, float)) or isinstance(value, bool) or not math.isfinite(value):
+        return None
+    if dtype == "int":
+        return int(value) if _is_whole(value) and -_INT_MAX - 1 <= value <= _INT_MAX else None
+    return int(value) if -(1 << 63) <= value < (1 << 63) else None
+
+
+def _body_parser(columns: tuple[tuple[str, str], ...]):
+    schema = ", ".join([f"{name} {_SPARK_TYPES[t]}" for name, t in columns] + ["problem string"])
+
+    @F.pandas_udf(f"struct<{schema}>")
+    def parse(action: pd.Series, body: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, b in zip(action, body):
+            problem, obj = _check_body(a, b)
+            obj = obj or {}
+            rows.append([_typed(obj.get(name), t) for name, t in columns] + [problem])
+        frame = pd.DataFrame(rows, columns=[n for n, _ in columns] + ["problem"])
+        for name, t in columns:
+            if t in ("int", "bigint"):
+                frame[name] = frame[name].astype("Int64")
+            elif t == "boolean":
+                frame[name] = frame[name].astype("boolean")
+        return frame
+
+    # Evaluated once per row: marking it non-deterministic keeps the optimizer from
+    # copying the call into pushed-down filters.
+    return parse.asNondeterministic()
+
+
 def distinct_requests(events: DataFrame) -> DataFrame:
     """One row per request: rows repeating a ``seq`` are redeliveries of the same request."""
     return events.dropDuplicates(["seq"])
 
 
-def parse_requests(events: DataFrame, actions: tuple[str, ...] | None = None) -> DataFrame:
+def parse_requests(events: DataFrame, actions: tuple[str, ...] | None = None,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed requests with a ``valid`` flag and the first ``problem`` of invalid ones.
 
     Input: request log rows (seq, ts, user_id, action, body), already free of
-    repeated seq. Output: seq, ts, user_id, action, every typed column of
-    ``REQUEST_COLUMNS`` (null when absent or of the wrong type), ``valid`` and
-    ``problem``. A body is valid when it is a JSON object holding the action's
-    required keys with the right JSON types and ranges; extra keys are allowed.
+    repeated seq. Output: seq, ts, user_id, action, the typed ``columns`` (all
+    of ``REQUEST_COLUMNS`` by default; null when absent or of the wrong JSON
+    type), ``problem`` and ``valid``. A body is valid when it is a JSON object
+    holding the action's required keys with the right JSON types and ranges;
+    extra keys are allowed; numbers given as text are wrong types.
+
+    Each body is parsed once, in Arrow batches; the checks are a few lines of
+    per-row Python.
     """
     if actions is not None:
         events = events.where(F.col("action").isin(*actions))
-    v = F.col("__v")
-    df = events.withColumn("__v", F.try_parse_json("body"))
-
-    problems = []
-    for action, keys in REQUIRED_KEYS.items():
-        checks = []
-        for key, kind in keys:
-            if kind == "string":
-                ok = is_string(v, key)
-            elif kind == "number":
-                ok = is_number(v, key)
-            else:
-                lo, hi = WHOLE_BOUNDS[key]
-                w = whole_value(v, key)
-                ok = w.isNotNull() & (w >= lo)
-                if hi is not None:
-                    ok = ok & (w <= hi)
-                if key in ("quantity", "rating"):
-                    ok = ok & (w <= 2147483647)
-            checks.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"bad_{key}")))
-        first_bad = F.coalesce(*checks, F.lit(None).cast("string")) if checks else F.lit(None).cast("string")
-        problems.append((action, first_bad))
-
-    problem = F.when(F.col("__v").isNull(), F.lit("unparsable_body")) \
-        .when(~is_object(v), F.lit("body_not_object"))
-    for action, first_bad in problems:
-        problem = problem.when(F.col("action") == action, first_bad)
-    problem = problem.otherwise(F.lit("unknown_action"))
-
-    typed = []
-    for name, dtype in REQUEST_COLUMNS:
-        if dtype == "string":
-            val = F.when(is_string(v, name), F.try_variant_get(v, f"$.{name}", "string"))
-        elif dtype == "int":
-            w = whole_value(v, name)
-            val = F.when((w >= -2147483648) & (w <= 2147483647), w.cast("int"))
-        elif dtype == "bigint":
-            val = F.when(is_number(v, name), F.try_variant_get(v, f"$.{name}", "bigint"))
-        else:
-            val = F.when(F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant")) == "BOOLEAN",
-                         F.try_variant_get(v, f"$.{name}", "boolean"))
-        typed.append(val.alias(name))
-
-    return df.select("seq", "ts", "user_id", "action", *typed, problem.alias("problem")) \
+    wanted = tuple(c for c in REQUEST_COLUMNS if columns is None or c[0] in columns)
+    parsed = events.withColumn("__r", _body_parser(wanted)(F.col("action"), F.col("body")))
+    return parsed.select("seq", "ts", "user_id", "action", *[F.col(f"__r.{n}").alias(n) for n, _ in wanted],
+                         F.col("__r.problem").alias("problem")) \
         .withColumn("valid", F.col("problem").isNull())
 
 
-def valid_requests(events: DataFrame, actions: tuple[str, ...] | None = None) -> DataFrame:
-    """Distinct, valid, typed requests (optionally of some actions only)."""
+def valid_requests(events: DataFrame, actions: tuple[str, ...] | None = None,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct, valid, typed requests (optionally of some actions and columns only)."""
     if actions is not None:
         events = events.where(F.col("action").isin(*actions))
-    return parse_requests(distinct_requests(events)).where("valid").drop("problem", "valid")
+    return parse_requests(distinct_requests(events), actions, columns).where("valid") \
+        .drop("problem", "valid")

@@ -13,7 +13,8 @@ from folio.functions.requests import distinct_requests, is_object, is_string, va
 def review_submissions(events: DataFrame) -> DataFrame:
     """Valid review requests as reviews: id = seq, created_at = epoch second of ts,
     user_id, product_id, title, rating, content, published (false when absent)."""
-    return valid_requests(events, ("review",)).select(
+    return valid_requests(events, ("review",),
+                          ("product_id", "title", "rating", "content", "published")).select(
         F.col("seq").alias("id"), F.unix_seconds("ts").alias("created_at"), "user_id", "product_id",
         "title", "rating", "content", F.coalesce("published", F.lit(False)).alias("published"))
 

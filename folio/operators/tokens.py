@@ -22,7 +22,8 @@ TOKEN_ACTIONS = ("login", "logout", "logout_all")
 
 def token_commands(events: DataFrame) -> DataFrame:
     """Distinct, valid login/logout/logout_all requests, typed."""
-    return valid_requests(events, TOKEN_ACTIONS).select(
+    return valid_requests(events, TOKEN_ACTIONS,
+                          ("jti", "token_type", "expires", "except_jti")).select(
         "seq", "user_id", "action", "jti", "token_type", "expires", "except_jti")
 
 
