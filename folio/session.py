@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -53,3 +54,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared checkpoint folder, for outputs a job writes and reads back."""
     import uuid
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used at stage boundaries of long pipelines whose intermediate results feed
+    several branches: the work is done once, and a lost executor does not
+    replay the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
