@@ -19,12 +19,14 @@ def json_import(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def csv_export(df: DataFrame, path: str) -> None:
     """Write one CSV folder with a header row; quotes, commas and line breaks are escaped."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("quoteAll", False).option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("quoteAll", False).option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def csv_import(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", True).option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
@@ -46,3 +48,44 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
         df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
+
+
+def table_write(df: DataFrame, target: str, mode: str = "append", day_from: str = "created_at") -> None:
+    """Write rows under ``target`` partitioned by ``day`` (the UTC date of ``day_from``).
+
+    ``append`` adds to the rows already there; ``overwrite`` replaces the table.
+    """
+    with_day(df, day_from).write.mode(mode).partitionBy("day").parquet(target)
+
+
+def table_read(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Read a day-partitioned table back with its declared schema plus ``day``."""
+    from pyspark.sql.types import DateType, StructField
+    full = StructType(list(schema.fields) + [StructField("day", DateType(), True)])
+    return spark.read.schema(full).parquet(target)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, target: str, key: str, schema: StructType,
+               day_from: str = "created_at") -> None:
+    """Append only rows whose ``key`` is not in the target yet, so a re-run (or a run on
+    input that adds rows) leaves one copy of each row."""
+    if folder_exists(spark, target):
+        existing = table_read(spark, target, schema).select(key)
+        rows = rows.join(existing, key, "left_anti")
+    table_write(rows, target, "append", day_from)
+
+
+def seed_json_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records given as one JSON array of objects, matched to columns by exact key name.
+
+    Absent keys and JSON nulls become null; unknown keys are ignored. A single
+    JSON array cannot be split, so one task reads each file.
+    """
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
