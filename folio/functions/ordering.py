@@ -63,3 +63,26 @@ def ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Da
 def stable_hash_order(seed: int, key: str) -> Column:
     """A repeatable pseudo-random order over ``key`` for a seed."""
     return F.xxhash64(F.lit(seed), F.col(key))
+
+
+def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
+                  block: int = 1 << 20) -> DataFrame:
+    """Add ``name``: how many earlier rows (smaller ``order``) of the same ``key`` satisfy
+    ``flag``.
+
+    A window over a whole key would put one very active key in one task. Instead
+    the ``order`` values (unique, integral) are cut into blocks: flags are counted
+    per (key, block) with a partial aggregation, prefix-summed over each key's
+    blocks (one short row per block), and added to a running count inside the
+    block, which holds at most ``block`` rows.
+    """
+    hit = F.when(flag, 1).otherwise(0)
+    cut = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).withColumn("__hit", hit)
+    per_block = cut.groupBy(key, "__blk").agg(F.sum("__hit").alias("__c"))
+    before = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(key, "__blk", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy(key, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counted = cut.withColumn("__in", F.coalesce(F.sum("__hit").over(inside), F.lit(0)))
+    return (counted.join(offsets, [key, "__blk"])
+            .withColumn(name, (F.col("__off") + F.col("__in")).cast("long"))
+            .drop("__blk", "__hit", "__off", "__in"))

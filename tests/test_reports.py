@@ -76,3 +76,15 @@ def test_approx_best_sellers_matches_exact(spark, tables_dir):
     exact = {r.product_id: r.units for r in jobs.best_sellers_job(spark, tables_dir).collect()}
     approx = {r.product_id: r.units for r in jobs.approx_best_sellers_job(spark, tables_dir).collect()}
     assert approx == exact
+
+
+def test_running_count_matches_window(spark):
+    from pyspark.sql import Window
+    from folio.functions.ordering import running_count
+    df = spark.range(0, 3000).select((F.col("id") % 3).cast("string").alias("k"), (F.col("id") * 7).alias("seq"),
+                                     ((F.col("id") * 13) % 5 == 0).alias("f"))
+    got = {(r.k, r.seq): r.n for r in running_count(df, "k", "seq", F.col("f"), "n", block=100).collect()}
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = {(r.k, r.seq): r.n for r in df.withColumn(
+        "n", F.coalesce(F.sum(F.col("f").cast("int")).over(w), F.lit(0))).collect()}
+    assert got == want
