@@ -50,12 +50,25 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     return paths
 
 
-def table_write(df: DataFrame, target: str, mode: str = "append", day_from: str = "created_at") -> None:
+def by_day(df: DataFrame, files_per_day: int = 1, spread: str | None = None) -> DataFrame:
+    """Shuffle rows so each day goes to ``files_per_day`` tasks (hashing ``spread``).
+
+    Without it every task would write a file for every day it holds; with it a
+    day's rows form ``files_per_day`` files. Raise ``files_per_day`` when a day
+    holds more than one task should write.
+    """
+    if files_per_day <= 1 or spread is None:
+        return df.repartition(F.col("day"))
+    return df.repartition(F.col("day"), F.pmod(F.xxhash64(spread), F.lit(files_per_day)))
+
+
+def table_write(df: DataFrame, target: str, mode: str = "append", day_from: str = "created_at",
+                files_per_day: int = 1, spread: str | None = "id") -> None:
     """Write rows under ``target`` partitioned by ``day`` (the UTC date of ``day_from``).
 
     ``append`` adds to the rows already there; ``overwrite`` replaces the table.
     """
-    with_day(df, day_from).write.mode(mode).partitionBy("day").parquet(target)
+    by_day(with_day(df, day_from), files_per_day, spread).write.mode(mode).partitionBy("day").parquet(target)
 
 
 def table_read(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
