@@ -4,10 +4,12 @@ A token is issued by a valid login. ``logout`` revokes the token it names (any
 user's), ``logout_all`` revokes every earlier token of the caller except the
 one it names. Revocation is only by a later command.
 
-Each token's first revocation seq is found without pairing tokens with all of
-a user's commands: logouts are matched by jti, and for log-outs-everywhere a
-per-user ordered window gives the next command after each token, skipping over
-a run of commands that all spare this token.
+Whether a token ends revoked needs only per-jti and per-user aggregates
+(``token_table``). When a use must know whether the token was already revoked
+at that moment (``token_status``), each token's first revocation seq is found
+without pairing tokens with all of a user's commands: logouts are matched by
+jti, and for log-outs-everywhere a per-user ordered window gives the next
+command after each token, skipping over a run of commands that all spare it.
 """
 
 from __future__ import annotations
@@ -76,12 +78,39 @@ def first_revocation(tokens: DataFrame, commands: DataFrame) -> DataFrame:
             .drop("by_logout", "by_all"))
 
 
+def sweep_summary(commands: DataFrame) -> DataFrame:
+    """Per user, from the log-outs-everywhere: the latest command (``last_seq``), the jti it
+    spared (``last_except``) and the latest command sparing another jti (``other_seq``).
+
+    For any token of the user, the latest command that does not spare it is
+    ``last_seq`` unless the token is ``last_except``, else ``other_seq``; so these
+    three aggregates (partial aggregation, no per-user ordering) decide revocation.
+    """
+    alls = (commands.where(F.col("action") == "logout_all")
+            .select(F.col("user_id").alias("user_identity"), "seq", "except_jti"))
+    last = alls.groupBy("user_identity").agg(
+        F.max("seq").alias("last_seq"),
+        F.max_by(F.struct("except_jti"), "seq").alias("__e"))
+    last = last.select("user_identity", "last_seq", F.col("__e.except_jti").alias("last_except"))
+    other = (alls.join(last, "user_identity")
+             .where(~F.col("except_jti").eqNullSafe(F.col("last_except")))
+             .groupBy("user_identity").agg(F.max("seq").alias("other_seq")))
+    return last.join(other, "user_identity", "left")
+
+
 def token_table(events: DataFrame) -> DataFrame:
     """The token table after every command: jti, token_type, user_identity, expires, revoked."""
     commands = token_commands(events)
-    tokens = first_revocation(issued_tokens(commands), commands)
-    return tokens.select("jti", "user_identity", "token_type", "expires",
-                         F.col("revoked_seq").isNotNull().alias("revoked"))
+    tokens = issued_tokens(commands)
+    logouts = (commands.where(F.col("action") == "logout").groupBy("jti")
+               .agg(F.max("seq").alias("__logout")))
+    j = tokens.join(logouts, "jti", "left").join(sweep_summary(commands), "user_identity", "left")
+    spared = F.col("last_except").eqNullSafe(F.col("jti"))
+    by_all = F.when(spared, F.col("other_seq") > F.col("issued_seq")) \
+        .otherwise(F.col("last_seq") > F.col("issued_seq"))
+    by_logout = F.col("__logout") > F.col("issued_seq")
+    return j.select("jti", "user_identity", "token_type", "expires",
+                    (F.coalesce(by_logout, F.lit(False)) | F.coalesce(by_all, F.lit(False))).alias("revoked"))
 
 
 def token_status(events: DataFrame) -> DataFrame:
