@@ -86,3 +86,22 @@ def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
     return (counted.join(offsets, [key, "__blk"])
             .withColumn(name, (F.col("__off") + F.col("__in")).cast("long"))
             .drop("__blk", "__hit", "__off", "__in"))
+
+
+def running_last(df: DataFrame, key: str, order: str, value: Column, name: str,
+                 block: int = 1 << 20) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` among rows of the same ``key`` up to and
+    including this one (by ``order``), computed block-wise like ``running_count``."""
+    cut = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).withColumn("__val", value)
+    per_block = (cut.where(F.col("__val").isNotNull()).groupBy(key, "__blk")
+                 .agg(F.max_by("__val", F.col(order)).alias("__last")))
+    before = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = cut.withColumn("__in", F.last("__val", ignorenulls=True).over(inside))
+    # Blocks without any value still need the carry from earlier blocks.
+    blocks = cut.select(key, "__blk").distinct()
+    all_blocks = blocks.join(per_block.select(key, "__blk", "__last"), [key, "__blk"], "left")
+    carry_all = all_blocks.select(key, "__blk", F.last("__last", ignorenulls=True).over(before).alias("__carry"))
+    return (counted.join(carry_all, [key, "__blk"], "left")
+            .withColumn(name, F.coalesce("__in", "__carry"))
+            .drop("__blk", "__val", "__in", "__carry"))

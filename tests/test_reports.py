@@ -88,3 +88,14 @@ def test_running_count_matches_window(spark):
     want = {(r.k, r.seq): r.n for r in df.withColumn(
         "n", F.coalesce(F.sum(F.col("f").cast("int")).over(w), F.lit(0))).collect()}
     assert got == want
+
+
+def test_running_last_matches_window(spark):
+    from pyspark.sql import Window
+    from folio.functions.ordering import running_last
+    df = spark.range(0, 2000).select((F.col("id") % 3).cast("string").alias("k"), (F.col("id") * 7).alias("seq"),
+                                     F.when((F.col("id") * 13) % 11 == 0, F.col("id").cast("string")).alias("v"))
+    got = {(r.k, r.seq): r.last for r in running_last(df, "k", "seq", F.col("v"), "last", block=50).collect()}
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.k, r.seq): r.last for r in df.withColumn("last", F.last("v", ignorenulls=True).over(w)).collect()}
+    assert got == want
