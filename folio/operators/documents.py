@@ -43,7 +43,8 @@ def product_thumbnail(products: DataFrame, images: DataFrame,
 def product_documents(products: DataFrame, authors: DataFrame, publishers: DataFrame,
                       categories: DataFrame, images: DataFrame, shape: str = "admin") -> DataFrame:
     """Each product with author {id, name}, publisher and category {id, name, created_at}
-    and its images by image id ({id, url} for ``admin``, URLs for ``public``)."""
+    and its images by image id ({id, url} for ``admin``, URLs for ``public``). The ``mini``
+    shape keeps only id, title, price and the {id, url} images."""
     author = authors.select(F.col("id").alias("author_id"),
                             F.struct("id", "name").alias("author"))
     publisher = publishers.select(F.col("id").alias("publisher_id"),
@@ -56,6 +57,9 @@ def product_documents(products: DataFrame, authors: DataFrame, publishers: DataF
         item, itype = F.struct("id", F.col("image_url").alias("url")), "struct<id:string,url:string>"
     imgs = sorted_children(images.where(F.col("product_id").isNotNull()), "product_id", "id", item,
                            "images").withColumnRenamed("product_id", "id")
+    if shape == "mini":
+        return (products.select("id", "title", "price").join(imgs, "id", "left")
+                .withColumn("images", empty_if_null("images", itype)))
     return (products.join(author, "author_id", "left").join(publisher, "publisher_id", "left")
             .join(category, "category_id", "left").join(imgs, "id", "left")
             .withColumn("images", empty_if_null("images", itype)))

@@ -43,3 +43,32 @@ def test_validation_reasons(spark):
     assert out[6][0] is False
     assert out[7] == (True, [])
     assert out[8][0] is False and len(out[8][1]) == 1
+
+
+def test_rule_sets_for_other_inputs(spark):
+    # Made-up request bodies for the test.
+    df = spark.createDataFrame([
+        (1, json.dumps({"code": "SALE1", "value": 5, "max_value": 1000, "start_date": 1, "end_date": 2, "amount": 3})),
+        (2, json.dumps({"code": "S", "value": 200, "max_value": -1, "start_date": "1", "end_date": 2})),
+        (3, json.dumps({"new_password": "has space"})),
+        (4, json.dumps({"title": "Book", "price": 1, "quantity": 2, "author_id": "a", "publisher_id": "p",
+                        "category_id": "c", "images": ["u1", "u2"]})),
+        (5, json.dumps({"title": "Book", "price": 1, "quantity": 2, "author_id": "a", "publisher_id": "p",
+                        "category_id": "c", "images": [1]})),
+    ], "id bigint, body string")
+    coupon = {r.id: r.valid for r in quality.validate_bodies(df.where("id <= 2"), "coupon").collect()}
+    assert coupon == {1: True, 2: False}
+    pw = quality.validate_bodies(df.where("id = 3"), "password").collect()[0]
+    assert not pw.valid and pw.reasons == ["new_password: may not contain a space"]
+    prod = {r.id: r.valid for r in quality.validate_bodies(df.where("id >= 4"), "product").collect()}
+    assert prod == {4: True, 5: False}
+
+
+def test_owner_rule(spark):
+    changes = spark.createDataFrame([(1, "u1", "address", "a1"), (2, "u2", "address", "a1")],
+                                    "seq bigint, user_id string, action string, target_id string")
+    users = spark.createDataFrame([("u1", True, False), ("u2", True, True)], "id string, status boolean, is_admin boolean")
+    targets = spark.createDataFrame([("a1", "u1")], "id string, owner_id string")
+    from pyspark.sql import functions as F
+    out = {r.seq: r.owns_target for r in quality.permitted_changes(changes, users, F.lit("u9"), targets).collect()}
+    assert out == {1: True, 2: False}
