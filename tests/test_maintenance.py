@@ -62,3 +62,23 @@ def test_default_address_rules(spark):
                                  ("a4", None, 4, True)], "id string, user_id string, seq bigint, default boolean")
     out = {r.id: r.default for r in maintenance.first_address_default(existing, new).collect()}
     assert out == {"a1": False, "a2": True, "a3": False, "a4": False}
+
+
+def test_cascade_over_users(spark):
+    users = spark.createDataFrame([("u1",), ("u2",), ("u3",)], "id string")
+    address = spark.createDataFrame([("a1", "u1"), ("a2", "u2"), ("a3", "u3")], "id string, user_id string")
+    orders = spark.createDataFrame([("o1", "u1", "a1"), ("o2", "u2", "a2"), ("o3", "u3", "a1")],
+                                   "id string, user_id string, address_id string")
+    lines = spark.createDataFrame([("l1", "o1", "p"), ("l1", "o1", "p"), ("l2", "o2", "p"), ("l3", "o3", "p")],
+                                  "id string, order_id string, product_id string")
+    carts = spark.createDataFrame([("c2", "u2")], "id string, user_id string")
+    tables = {"users": users, "address": address, "shop_orders": orders, "order_details": lines, "carts": carts}
+    roots = spark.createDataFrame([("u1",), ("u2",)], "id string")
+    out = maintenance.delete_cascade(tables, "users", roots)
+    assert sorted(r.id for r in out["users"].collect()) == ["u2", "u3"]          # u2 has a cart: restricted
+    # u1's orders and their lines go; u1's address is kept with no user, so o3 (sent there) stays.
+    assert sorted(r.id for r in out["shop_orders"].collect()) == ["o2", "o3"]
+    assert sorted(r.id for r in out["order_details"].collect()) == ["l2", "l3"]
+    assert {r.id: r.user_id for r in out["address"].collect()} == {"a1": None, "a2": "u2", "a3": "u3"}
+    status = {r.root: r.deleted for r in out["summary"].select("root", "deleted").distinct().collect()}
+    assert status == {"u1": True, "u2": False}
