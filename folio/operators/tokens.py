@@ -131,3 +131,30 @@ def token_status(events: DataFrame) -> DataFrame:
 def token_prune(tokens: DataFrame, as_of: int) -> DataFrame:
     """Drop tokens that expired before ``as_of``, revoked or not (expiring at as_of stays)."""
     return tokens.where(F.col("expires") >= as_of)
+
+
+def apply_token_commands(tokens: DataFrame, commands: DataFrame) -> DataFrame:
+    """Apply revocation commands to a token table (jti, user_identity, revoked, ...).
+
+    ``commands``: seq, kind and its target — ``revoke`` / ``restore`` (jti),
+    ``revoke_user`` (user_identity: all of the user's tokens) or ``revoke_others``
+    (user_identity and the jti to keep). For each token the latest command that
+    applies to it decides; tokens no command reaches keep their flag. Only
+    per-jti and per-user aggregates are needed.
+    """
+    by_jti = (commands.where(F.col("kind").isin("revoke", "restore")).groupBy("jti")
+              .agg(F.max("seq").alias("__jseq"), F.max_by("kind", "seq").alias("__jkind")))
+    users = commands.where(F.col("kind").isin("revoke_user", "revoke_others")).select(
+        "user_identity", "seq", F.when(F.col("kind") == "revoke_others", F.col("jti")).alias("except_jti"))
+    last = users.groupBy("user_identity").agg(
+        F.max("seq").alias("last_seq"), F.max_by(F.struct("except_jti"), "seq").alias("__e"))
+    last = last.select("user_identity", "last_seq", F.col("__e.except_jti").alias("last_except"))
+    other = (users.join(last, "user_identity").where(~F.col("except_jti").eqNullSafe(F.col("last_except")))
+             .groupBy("user_identity").agg(F.max("seq").alias("other_seq")))
+    j = tokens.join(by_jti, "jti", "left").join(last, "user_identity", "left").join(other, "user_identity", "left")
+    user_seq = F.when(F.col("last_except").eqNullSafe(F.col("jti")), F.col("other_seq")).otherwise(F.col("last_seq"))
+    jti_wins = F.col("__jseq").isNotNull() & (user_seq.isNull() | (F.col("__jseq") > user_seq))
+    revoked = (F.when(jti_wins, F.col("__jkind") == "revoke")
+               .when(user_seq.isNotNull(), F.lit(True))
+               .otherwise(F.col("revoked")))
+    return j.withColumn("revoked", revoked).select(*tokens.columns)

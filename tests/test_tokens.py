@@ -93,3 +93,14 @@ def test_revocation_matches_on_shop_log(spark, small_dir):
 def test_prune_keeps_expiry_at_as_of(spark):
     t = spark.createDataFrame([("a", 10), ("b", 9), ("c", 11)], "jti string, expires bigint")
     assert sorted(r.jti for r in tokens.token_prune(t, 10).collect()) == ["a", "c"]
+
+
+def test_token_commands_latest_applicable_wins(spark):
+    toks = spark.createDataFrame([("a", "u1", False), ("b", "u1", False), ("c", "u2", True), ("d", "u3", False)],
+                                 "jti string, user_identity string, revoked boolean")
+    cmds = spark.createDataFrame([
+        (1, "revoke", "a", None), (2, "revoke_others", "b", "u1"), (3, "restore", "a", None),
+        (4, "restore", "c", None), (5, "revoke_user", None, "u2"), (6, "revoke", "zz", None),
+    ], "seq bigint, kind string, jti string, user_identity string")
+    out = {r.jti: r.revoked for r in tokens.apply_token_commands(toks, cmds).collect()}
+    assert out == {"a": False, "b": False, "c": True, "d": False}
