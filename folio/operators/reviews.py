@@ -79,8 +79,11 @@ def rating_distribution(reviews: DataFrame, products: DataFrame, limit: int = 20
     """Share of each star 1..5 over each product's page of reviews (all five keys always)."""
     counts = _star_counts(review_pages(reviews, limit, page))
     joined = products.select(F.col("id").alias("product_id")).join(counts, "product_id", "left")
-    share = lambda s: F.coalesce(F.try_divide(F.col(f"__c{s}").cast("double"),
-                                              F.col("__n").cast("double")), F.lit(0.0))
+
+    def share(star: int):
+        return F.coalesce(F.try_divide(F.col(f"__c{star}").cast("double"), F.col("__n").cast("double")),
+                          F.lit(0.0))
+
     pairs = []
     for s in range(1, 6):
         pairs += [F.lit(str(s)), share(s)]

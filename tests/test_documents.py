@@ -2,7 +2,6 @@ import pytest
 
 from folio.operators import documents
 from folio.plans import documents as jobs
-from helpers import make_df
 from oracle import assert_same
 
 CASES = [
@@ -20,7 +19,6 @@ def test_documents_match_sql(spark, tables_dir, job, sql):
 
 
 def test_export_keeps_null_fields(spark, tables_dir):
-    import glob
     import json
     df = jobs.order_documents_export_job(spark, tables_dir)
     path = df.inputFiles()[0]

@@ -4,7 +4,6 @@ import pytest
 
 from folio.operators import maintenance
 from folio.plans import maintenance as jobs
-from folio.schemas import PATCHABLE
 from helpers import make_df
 from oracle import assert_same
 
