@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from folio.functions.lines import net_amount, sold_lines
 from folio.functions.ordering import ranked, stable_hash_order, with_position
 from folio.schemas import WIDE_MONEY
+from folio.sources.files import utc_day
 
 
 def product_details(top: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
@@ -211,7 +212,7 @@ def intake_statistics(costs: DataFrame, products: DataFrame, from_date: int = 0,
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Per UTC calendar day: distinct orders, lines, units and net revenue."""
     distinct = lines.select("id", "created_at", "order_id", "quantity", "price", "discount").distinct()
-    return (distinct.withColumn("day", F.to_date(F.timestamp_seconds("created_at")))
+    return (distinct.withColumn("day", utc_day(F.col("created_at")))
             .groupBy("day")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.count(F.lit(1)).alias("lines"),

@@ -30,9 +30,14 @@ def csv_import(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .csv(path))
 
 
+def utc_day(epoch_seconds: F.Column) -> F.Column:
+    """The UTC calendar date of an epoch-seconds value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+
+
 def with_day(df: DataFrame, column: str = "created_at") -> DataFrame:
     """Add ``day``, the UTC calendar date of an epoch-seconds column."""
-    return df.withColumn("day", F.to_date(F.timestamp_seconds(column)))
+    return df.withColumn("day", utc_day(F.col(column)))
 
 
 def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
