@@ -6,10 +6,10 @@ one it names. Revocation is only by a later command.
 
 Whether a token ends revoked needs only per-jti and per-user aggregates
 (``token_table``). When a use must know whether the token was already revoked
-at that moment (``token_status``), each token's first revocation seq is found
-without pairing tokens with all of a user's commands: logouts are matched by
-jti, and for log-outs-everywhere a per-user ordered window gives the next
-command after each token, skipping over a run of commands that all spare it.
+at that moment (``token_status``), the latest earlier logout of the jti and the
+latest earlier log-out-everywhere of its owner are looked up with block-wise
+running values, so tokens are never paired with all of a user's commands and
+no window spans a whole user's log.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.functions.ordering import running_last
 from folio.functions.requests import valid_requests
 
 TOKEN_ACTIONS = ("login", "logout", "logout_all")
@@ -39,45 +40,6 @@ def issued_tokens(commands: DataFrame) -> DataFrame:
             .select("jti", "t.*"))
 
 
-def first_revocation(tokens: DataFrame, commands: DataFrame) -> DataFrame:
-    """tokens plus ``revoked_seq``: the seq of the first command after issue that revokes it."""
-    # Logouts by jti: the first one after issue.
-    logouts = commands.where(F.col("action") == "logout").select("jti", F.col("seq").alias("lseq"))
-    by_jti = (tokens.select("jti", "issued_seq").join(logouts, "jti")
-              .where(F.col("lseq") > F.col("issued_seq"))
-              .groupBy("jti").agg(F.min("lseq").alias("by_logout")))
-
-    # Log-outs-everywhere by user. Commands are numbered into runs of equal
-    # except_jti; a token takes the next command after it, or, when that command
-    # spares it, the first command of the following run.
-    alls = (commands.where(F.col("action") == "logout_all")
-            .select(F.col("user_id").alias("user_identity"), "seq", "except_jti"))
-    w = Window.partitionBy("user_identity").orderBy("seq")
-    alls = alls.withColumn("__changed", F.coalesce(
-        ~F.lag("except_jti").over(w).eqNullSafe(F.col("except_jti")), F.lit(True)).cast("int"))
-    alls = alls.withColumn("__run", F.sum("__changed").over(w))
-    run_first = alls.groupBy("user_identity", "__run").agg(F.min("seq").alias("__run_first"))
-    alls = alls.join(run_first.withColumn("__run", F.col("__run") - 1)
-                     .withColumnRenamed("__run_first", "__next_run_first"),
-                     ["user_identity", "__run"], "left")
-    marks = alls.select("user_identity", "seq", "except_jti", "__next_run_first",
-                        F.lit(None).cast("string").alias("jti"))
-    toks = tokens.select("user_identity", F.col("issued_seq").alias("seq"),
-                         F.lit(None).cast("string").alias("except_jti"),
-                         F.lit(None).cast("long").alias("__next_run_first"), "jti")
-    both = marks.unionByName(toks).withColumn("__is_cmd", F.col("jti").isNull())
-    after = Window.partitionBy("user_identity").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.min_by(F.struct("seq", "except_jti", "__next_run_first"),
-                   F.when(F.col("__is_cmd"), F.col("seq"))).over(after)
-    by_all = (both.withColumn("__n", nxt).where(~F.col("__is_cmd"))
-              .select("jti", F.when(F.col("__n.seq").isNull(), F.lit(None).cast("long"))
-                      .when(F.col("__n.except_jti").eqNullSafe(F.col("jti")), F.col("__n.__next_run_first"))
-                      .otherwise(F.col("__n.seq")).alias("by_all")))
-    return (tokens.join(by_jti, "jti", "left").join(by_all, "jti", "left")
-            .withColumn("revoked_seq", F.least("by_logout", "by_all"))
-            .drop("by_logout", "by_all"))
-
-
 def sweep_summary(commands: DataFrame) -> DataFrame:
     """Per user, from the log-outs-everywhere: the latest command (``last_seq``), the jti it
     spared (``last_except``) and the latest command sparing another jti (``other_seq``).
@@ -115,17 +77,63 @@ def token_table(events: DataFrame) -> DataFrame:
 
 def token_status(events: DataFrame) -> DataFrame:
     """Each token use (a logout, or a logout_all naming the session it keeps): was the
-    presented token already revoked by an earlier command, or never issued?"""
+    presented token already revoked by an earlier command, or never issued?
+
+    For a use at seq u of token j (issued at s by user w): a logout of j in (s, u)
+    revokes it, and so does a log-out-everywhere of w in (s, u) that does not spare
+    j. The latest such command before u is the latest log-out-everywhere of w
+    before u, unless that one spares j; then it is the last command of the run
+    (of commands sparing the same jti) before it. Both are looked up with
+    block-wise running values, so no window spans a whole user.
+    """
     commands = token_commands(events)
-    tokens = first_revocation(issued_tokens(commands), commands)
+    tokens = issued_tokens(commands)
     uses = (commands.where((F.col("action") == "logout") |
-                           ((F.col("action") == "logout_all") & F.col("except_jti").isNotNull()))
+                        ((F.col("action") == "logout_all") & F.col("except_jti").isNotNull()))
             .select("seq", F.coalesce(F.when(F.col("action") == "logout", F.col("jti")),
                                       F.col("except_jti")).alias("jti")))
-    return (uses.join(tokens.select("jti", "revoked_seq", F.lit(True).alias("__known")), "jti", "left")
-            .select("seq", "jti",
-                    (F.col("__known").isNull() | F.coalesce(F.col("revoked_seq") < F.col("seq"),
-                                                            F.lit(False))).alias("revoked")))
+    uses = uses.join(tokens.select("jti", "user_identity", "issued_seq"), "jti", "left")
+
+    # Logouts of the same jti: the latest one strictly before the use.
+    logouts = commands.where(F.col("action") == "logout").select("jti", "seq", F.col("seq").alias("__l"))
+    # Order key 2*seq for a use and 2*seq+1 for a command: a use sees only commands with a
+    # smaller seq, never the command it is itself.
+    probe = uses.select("jti", "seq", F.lit(None).cast("long").alias("__l"), F.lit(True).alias("__use"))
+    marks = logouts.withColumn("__use", F.lit(False))
+    stamped = marks.unionByName(probe).withColumn(
+        "__o", F.col("seq") * 2 + F.when(F.col("__use"), 0).otherwise(1))
+    prior_logout = (running_last(stamped, "jti", "__o", F.when(~F.col("__use"), F.col("__l")), "__last_logout")
+                    .where("__use").select("seq", "__last_logout"))
+
+    # Log-outs-everywhere of the token's owner: runs of equal except_jti; each command
+    # knows the last command of the run before its own.
+    alls = (commands.where(F.col("action") == "logout_all")
+            .select(F.col("user_id").alias("user_identity"), "seq", "except_jti"))
+    w = Window.partitionBy("user_identity").orderBy("seq")
+    alls = (alls.withColumn("__changed", F.coalesce(
+        ~F.lag("except_jti").over(w).eqNullSafe(F.col("except_jti")), F.lit(True)))
+        .withColumn("__prev_seq", F.lag("seq").over(w)))
+    alls = alls.withColumn("__run_prev", F.last(F.when(F.col("__changed"), F.col("__prev_seq")),
+                                                ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    cmd_rows = alls.select("user_identity", "seq",
+                           F.struct(F.col("seq").alias("m1"), F.col("except_jti").alias("e1"),
+                                    F.col("__run_prev").alias("m2")).alias("__cmd"),
+                           F.lit(False).alias("__use"))
+    use_rows = uses.where(F.col("user_identity").isNotNull()).select(
+        "user_identity", "seq", F.lit(None).cast("struct<m1:bigint,e1:string,m2:bigint>").alias("__cmd"),
+        F.lit(True).alias("__use"))
+    stamped = cmd_rows.unionByName(use_rows).withColumn(
+        "__o", F.col("seq") * 2 + F.when(F.col("__use"), 0).otherwise(1))
+    prior_all = (running_last(stamped, "user_identity", "__o", F.when(~F.col("__use"), F.col("__cmd")),
+                              "__last_all")
+                 .where("__use").select("seq", "__last_all"))
+
+    out = uses.join(prior_logout, "seq", "left").join(prior_all, "seq", "left")
+    latest_not_sparing = F.when(F.col("__last_all.e1").eqNullSafe(F.col("jti")), F.col("__last_all.m2")) \
+        .otherwise(F.col("__last_all.m1"))
+    by_logout = F.coalesce(F.col("__last_logout") > F.col("issued_seq"), F.lit(False))
+    by_all = F.coalesce(latest_not_sparing > F.col("issued_seq"), F.lit(False))
+    return out.select("seq", "jti", (F.col("issued_seq").isNull() | by_logout | by_all).alias("revoked"))
 
 
 def token_prune(tokens: DataFrame, as_of: int) -> DataFrame:
