@@ -65,27 +65,35 @@ def stable_hash_order(seed: int, key: str) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
-def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
-                  block: int = 1 << 20) -> DataFrame:
-    """Add ``name``: how many earlier rows (smaller ``order``) of the same ``key`` satisfy
-    ``flag``.
+def running_sum(df: DataFrame, keys: list[str] | str, order: str, value: Column, name: str,
+                inclusive: bool = False, block: int = 1 << 20) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over earlier rows (smaller ``order``; with
+    ``inclusive`` also this row) of the same ``keys``.
 
     A window over a whole key would put one very active key in one task. Instead
-    the ``order`` values (unique, integral) are cut into blocks: flags are counted
+    the ``order`` values (unique, integral) are cut into blocks: values are summed
     per (key, block) with a partial aggregation, prefix-summed over each key's
-    blocks (one short row per block), and added to a running count inside the
+    blocks (one short row per block), and added to a running sum inside the
     block, which holds at most ``block`` rows.
     """
-    hit = F.when(flag, 1).otherwise(0)
-    cut = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).withColumn("__hit", hit)
-    per_block = cut.groupBy(key, "__blk").agg(F.sum("__hit").alias("__c"))
-    before = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(key, "__blk", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
-    inside = Window.partitionBy(key, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    counted = cut.withColumn("__in", F.coalesce(F.sum("__hit").over(inside), F.lit(0)))
-    return (counted.join(offsets, [key, "__blk"])
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    cut = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).withColumn("__val", value)
+    per_block = cut.groupBy(*keys, "__blk").agg(F.sum("__val").alias("__c"))
+    before = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*keys, "__blk", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    upto = 0 if inclusive else -1
+    inside = Window.partitionBy(*keys, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    counted = cut.withColumn("__in", F.coalesce(F.sum("__val").over(inside), F.lit(0)))
+    return (counted.join(offsets, [*keys, "__blk"])
             .withColumn(name, (F.col("__off") + F.col("__in")).cast("long"))
-            .drop("__blk", "__hit", "__off", "__in"))
+            .drop("__blk", "__val", "__off", "__in"))
+
+
+def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
+                  block: int = 1 << 20) -> DataFrame:
+    """Add ``name``: how many earlier rows (smaller ``order``) of the same ``key`` satisfy
+    ``flag``; block-wise, see ``running_sum``."""
+    return running_sum(df, key, order, F.when(flag, 1).otherwise(0), name, False, block)
 
 
 def running_last(df: DataFrame, key: str, order: str, value: Column, name: str,
