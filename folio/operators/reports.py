@@ -229,17 +229,25 @@ def approx_best_sellers(lines: DataFrame, products: DataFrame, k: int = 10,
     product per map task. Repeated deliveries can only raise these sums. Pass 2
     recounts exactly, with repeats once, only the lines of the
     ``candidates_factor × k`` products with the largest raw sums (a broadcast
-    semi-join on a bounded id list), and ranks them. Reported units are exact
-    for every returned product; membership can differ from the exact ranking
-    only if repeats lift an outsider's raw sum above the candidate cut, which
-    the candidate margin makes unlikely at the shop's repeat rate.
+    semi-join on a bounded id list), and ranks them.
+
+    Every product outside the candidates has exact units at most the raw sum at
+    the cut. One scalar check compares that with the k-th exact count among the
+    candidates; only if the cut could hide a product is the exact full ranking
+    computed instead. Reported units are always exact.
     """
     named = lines.where(F.col("product_id").isNotNull())
     raw = named.groupBy("product_id").agg(F.sum("quantity").alias("raw_units"))
-    candidates = raw.orderBy(F.desc("raw_units"), F.asc("product_id")) \
-        .limit(candidates_factor * k).select("product_id")
+    cut = raw.orderBy(F.desc("raw_units"), F.asc("product_id")).limit(candidates_factor * k)
+    candidates = cut.select("product_id")
     exact = (named.join(F.broadcast(candidates), "product_id", "left_semi")
              .select("id", "product_id", "quantity").distinct()
              .groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units")))
     top = ranked(exact, [F.desc("units"), F.asc("product_id")], k)
+    cut_stats = cut.agg(F.count(F.lit(1)).alias("n"), F.min("raw_units").alias("raw_cut")).first()
+    top_stats = top.agg(F.count(F.lit(1)).alias("m"), F.min("units").alias("kth")).first()
+    safe = (cut_stats.n < candidates_factor * k) or \
+        (top_stats.m == k and top_stats.kth > cut_stats.raw_cut)
+    if not safe:
+        top = ranked(units_per_product(lines), [F.desc("units"), F.asc("product_id")], k)
     return product_details(top, products, "title").select("rank", "product_id", "title", "units")

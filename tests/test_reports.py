@@ -99,3 +99,12 @@ def test_running_last_matches_window(spark):
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     want = {(r.k, r.seq): r.last for r in df.withColumn("last", F.last("v", ignorenulls=True).over(w)).collect()}
     assert got == want
+
+
+def test_approx_best_sellers_falls_back_when_repeats_hide_a_product(spark):
+    # Product "a" is delivered many times over (repeats of one line), so its raw sum
+    # pushes the real best seller "b" out of a one-product candidate list.
+    rows = [("l1", 1, "a", "o", 1, 5, 0)] * 10 + [("l2", 1, "b", "o", 1, 20, 0), ("l3", 1, "c", "o", 1, 1, 0)]
+    lines = _lines(spark, rows)
+    out = reports.approx_best_sellers(lines, _products(spark, ["a", "b", "c"]), k=1, candidates_factor=1)
+    assert [(r.product_id, r.units) for r in out.collect()] == [("b", 20)]
