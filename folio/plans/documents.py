@@ -12,6 +12,7 @@ from folio.sources.tables import Tables
 
 
 def product_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admin catalogue documents: each product with author, publisher, category and its images."""
     t = Tables(spark, tables_dir)
     return documents.product_documents(t.products, t.authors, t.publishers, t.categories,
                                        t.product_images).select(
@@ -20,6 +21,7 @@ def product_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_thumbnail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's cover: the image with the smallest id, or the default cover."""
     t = Tables(spark, tables_dir)
     return documents.product_thumbnail(t.products, t.product_images)
 
@@ -33,6 +35,7 @@ FROM products p
 
 
 def receipt_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock receipts beside their product's title, sale price and thumbnail."""
     t = Tables(spark, tables_dir)
     return documents.receipt_documents(t.product_cost, t.products, t.product_images)
 
@@ -46,6 +49,7 @@ FROM product_cost c JOIN products p ON p.id = c.product_id
 
 
 def order_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase-history summaries: order header facts and its lines with product names."""
     t = Tables(spark, tables_dir)
     return documents.order_summaries(t.shop_orders, t.order_details, t.products)
 

@@ -14,39 +14,46 @@ REFRESH_AS_OF = 1672531200      # the coupon sweep's clock
 
 
 def stock_after_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock after the lines created since NEW_LINES_FROM were sold (no floor at zero)."""
     t = Tables(spark, tables_dir)
     new = t.order_details.where(F.col("created_at") >= NEW_LINES_FROM)
     return inventory.stock_after_sales(t.products, new)
 
 
 def stock_after_line_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock after the lines created before DELETED_BEFORE were deleted."""
     t = Tables(spark, tables_dir)
     deleted = t.order_details.where(F.col("created_at") < DELETED_BEFORE)
     return inventory.stock_after_line_deletes(t.products, deleted)
 
 
 def stock_after_cancels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock after the cancelled orders, as the shop's trigger does and corrected."""
     t = Tables(spark, tables_dir)
     return inventory.stock_after_cancels(t.products, t.order_details,
                                          t.shop_orders.where(F.col("status") == 0))
 
 
 def stock_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored stock against receipts minus non-cancelled sales: the drift per product."""
     t = Tables(spark, tables_dir)
     return inventory.stock_reconciliation(t.products, t.product_cost, t.order_details, t.shop_orders)
 
 
 def coupon_redemptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon uses left after every stored order redeemed its promo."""
     t = Tables(spark, tables_dir)
     return orders.coupon_redemptions(t.coupons, t.shop_orders)
 
 
 def coupon_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled coupon sweep at REFRESH_AS_OF: enabled flag before and after."""
     out = orders.coupon_refresh(Tables(spark, tables_dir).coupons, REFRESH_AS_OF)
     return out.select("id", "is_enable_before", F.col("is_enable").alias("is_enable_after"))
 
 
 def order_total_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose stored subtotal or line discounts disagree with their lines."""
     t = Tables(spark, tables_dir)
     return orders.order_total_audit(t.shop_orders, t.order_details)
 

@@ -11,6 +11,7 @@ from folio.sources.tables import Tables
 
 
 def normalize_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts normalised as on sign-up: trimmed lower-case log-in name, lower-case e-mail, admin flag."""
     return maintenance.normalize_users(Tables(spark, tables_dir).users).select(
         "id", "user_name", "email", "is_admin")
 

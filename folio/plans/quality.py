@@ -23,10 +23,12 @@ UNIQUE_KEYS = {"users": "user_name", "coupons": "code"}
 
 
 def validate_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct request body checked against its action's rule set, with the failed rules."""
     return quality.validate_records(Tables(spark, tables_dir).shop_events)
 
 
 def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of lines, orders, users and coupons that break the source database's constraints."""
     t = Tables(spark, tables_dir)
     tables = {"order_details": t.order_details, "shop_orders": t.shop_orders, "users": t.users,
               "coupons": t.coupons}
@@ -34,11 +36,13 @@ def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_references_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose order or product is missing, with the first missing parent."""
     t = Tables(spark, tables_dir)
     return quality.check_references(t.order_details, t.shop_orders, t.products)
 
 
 def permitted_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged change: is the actor active, an admin, allowed to edit the review."""
     t = Tables(spark, tables_dir)
     changes = distinct_requests(t.shop_events).select("seq", "user_id", "action")
     return quality.permitted_changes(changes, t.users, quality.first_created_id(t.users))

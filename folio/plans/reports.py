@@ -16,43 +16,51 @@ PROFIT_FROM, PROFIT_TO = 1614075480, 1614251196
 
 
 def best_sellers_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Dashboard ranking: the k products with most units sold, with title and price, padded to k."""
     t = Tables(spark, tables_dir)
     return reports.best_sellers(t.order_details, t.products, k)
 
 
 def best_revenue_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Dashboard ranking by the shop's revenue, (Σ units) × (Σ net unit price), padded to k."""
     t = Tables(spark, tables_dir)
     return reports.best_revenue(t.order_details, t.products, k).select(
         "rank", "product_id", "title", "revenue")
 
 
 def true_revenue_ranking_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Corrected revenue ranking: Σ units × net unit price, top k, no padding."""
     t = Tables(spark, tables_dir)
     return reports.true_revenue_ranking(t.order_details, t.products, k)
 
 
 def profit_report_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The analyst profit report over PROFIT_FROM..PROFIT_TO, as the shop computes it."""
     t = Tables(spark, tables_dir)
     return reports.profit_report(t.order_details, t.product_cost, t.products, PROFIT_FROM,
                                  PROFIT_TO, k)
 
 
 def true_profit_ranking_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Corrected profit over PROFIT_FROM..PROFIT_TO: revenue − units × weighted mean cost."""
     t = Tables(spark, tables_dir)
     return reports.true_profit_ranking(t.order_details, t.product_cost, t.products, PROFIT_FROM,
                                        PROFIT_TO, k)
 
 
 def intake_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock-intake report over all receipts: mean cost, units and spend per product."""
     t = Tables(spark, tables_dir)
     return reports.intake_statistics(t.product_cost, t.products, 0, 9999999999)
 
 
 def daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines, units and net revenue per UTC day."""
     return reports.daily_sales(Tables(spark, tables_dir).order_details)
 
 
 def approx_best_sellers_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Best sellers computed from raw sums plus an exact recount of the candidates."""
     t = Tables(spark, tables_dir)
     return reports.approx_best_sellers(t.order_details, t.products, k)
 
@@ -68,6 +76,7 @@ def pad_top_k_job(spark: SparkSession, tables_dir: str, k: int = 10, seed: int =
 
 
 def random_products_job(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """n distinct products drawn repeatably for a seed."""
     return reports.random_products(Tables(spark, tables_dir).products, n, seed).select(
         "id", "title", "price")
 

@@ -15,34 +15,41 @@ def _reviews(t: Tables) -> DataFrame:
 
 
 def review_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admin review list: reviews created in 2022, page 3 of 20, with the match count."""
     return reviews.review_search(_reviews(Tables(spark, tables_dir)), 1640995200, 1672531199, 20, 3)
 
 
 def product_review_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page 1 (2 per page) of every product's reviews, unpublished ones hidden after the cut."""
     return reviews.product_review_page(_reviews(Tables(spark, tables_dir)), limit=2, page=1)
 
 
 def rating_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating per product over its first page of reviews, as the shop shows it."""
     t = Tables(spark, tables_dir)
     return reviews.rating_average(_reviews(t), t.products, 20, 1)
 
 
 def rating_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each star per product over its first page of reviews."""
     t = Tables(spark, tables_dir)
     return reviews.rating_distribution(_reviews(t), t.products, 20, 1)
 
 
 def rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected rating statistics per product over all published reviews."""
     t = Tables(spark, tables_dir)
     return reviews.rating_summary(_reviews(t), t.products)
 
 
 def verified_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each reviewing user and product: buyer by the shop's loose test and by the corrected one."""
     t = Tables(spark, tables_dir)
     return reviews.verified_purchase(reviews.review_pairs(t.shop_events), t.shop_orders, t.order_details)
 
 
 def review_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review requests admitted or rejected with the first failed check."""
     t = Tables(spark, tables_dir)
     return reviews.review_admission(_reviews(t), t.products, t.users, t.shop_orders, t.order_details,
                                     ADMISSION_AS_OF)["results"]

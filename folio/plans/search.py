@@ -14,6 +14,7 @@ FOLD_SQL = "replace(strip_accents(lower({})), 'đ', 'd')"
 
 
 def title_search_job(spark: SparkSession, tables_dir: str, q: str = "tuoi tre") -> DataFrame:
+    """Products whose title contains the text, ignoring case and accents."""
     return search.title_search(Tables(spark, tables_dir).products, q).select("id", "title")
 
 
@@ -23,6 +24,7 @@ SELECT id, title FROM products WHERE {FOLD_SQL.format('title')} LIKE '%tuoi tre%
 
 
 def optional_range_filter_job(spark: SparkSession, tables_dir: str, lo=100000, hi=150000) -> DataFrame:
+    """Products in a price range; a zero lower bound turns the filter off."""
     return search.optional_range_filter(Tables(spark, tables_dir).products, "price", lo, hi) \
         .select("id", "price")
 
@@ -33,6 +35,7 @@ SELECT id, price FROM products WHERE price BETWEEN 100000 AND 150000
 
 
 def product_sort_job(spark: SparkSession, tables_dir: str, sort: str = "newest") -> DataFrame:
+    """The whole catalogue in the chosen sort order, with positions."""
     return search.product_sort(Tables(spark, tables_dir).products.select("id", "created_at"), sort) \
         .select("position", "id", "created_at")
 
@@ -43,6 +46,7 @@ SELECT ROW_NUMBER() OVER (ORDER BY created_at DESC, id) AS position, id, created
 
 
 def paginate_job(spark: SparkSession, tables_dir: str, limit: int = 20, page: int = 3) -> DataFrame:
+    """One page of the catalogue ordered by id, with positions."""
     products = Tables(spark, tables_dir).products.select("id")
     return paginate(products, [F.col("id").asc()], limit, page, position_type="long") \
         .select("position", "id")
@@ -55,6 +59,7 @@ WHERE position BETWEEN 41 AND 60
 
 
 def page_metadata_job(spark: SparkSession, tables_dir: str, limit: int = 20, page: int = 1) -> DataFrame:
+    """Paging facts (total, pages, previous/next) for products priced from 100000."""
     result = Tables(spark, tables_dir).products.where(F.col("price") >= 100000)
     return search.page_metadata(result, limit, page)
 
@@ -68,6 +73,7 @@ FROM products WHERE price >= 100000
 
 
 def product_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One page of the catalogue search with image URLs and the match count."""
     t = Tables(spark, tables_dir)
     return search.product_search(t.products, t.product_images, q="tuoi", sort="price,desc",
                                  min_price=50000, max_price=200000, from_date=0,
@@ -88,6 +94,7 @@ FROM p LEFT JOIN i ON i.product_id = p.id
 
 
 def order_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admin order list: orders of January 2022, page 2, with the match count."""
     orders = Tables(spark, tables_dir).shop_orders
     return search.order_search(orders, 1640995200, 1643673599, 20, 2).select(
         "position", "id", "created_at", "status", "grand_total", "user_id", "total")
@@ -102,6 +109,7 @@ FROM o WHERE position BETWEEN 21 AND 40
 
 
 def coupon_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admin coupon list by creation time, page 1, with the match count."""
     coupons = Tables(spark, tables_dir).coupons
     return search.coupon_search(coupons, 1609459200, 1704067200, 20, 1).select(
         "position", "id", "code", "created_at", "is_enable", "total")
@@ -116,6 +124,7 @@ FROM o WHERE position BETWEEN 1 AND 20
 
 
 def lookup_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product id named by an order line, resolved to its product or flagged missing."""
     t = Tables(spark, tables_dir)
     keys = t.order_details.where(F.col("product_id").isNotNull()).select("product_id")
     return search.lookup_by_key(keys, t.products, "product_id", "title", "price")
@@ -129,6 +138,7 @@ LEFT JOIN products p ON p.id = k.product_id
 
 
 def lookup_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed promo of the orders matched to a coupon, ignoring case and accents."""
     t = Tables(spark, tables_dir)
     values = t.shop_orders.where(F.col("promo").isNotNull() & (F.col("promo") != "None"))
     return search.lookup_by_name(values, "promo", t.coupons, "code", "code") \
@@ -144,6 +154,7 @@ FROM v LEFT JOIN c ON c.k = {FOLD_SQL.format('v.promo')} LEFT JOIN coupons cc ON
 
 
 def children_of_job(spark: SparkSession, tables_dir: str, min_price=500000) -> DataFrame:
+    """All images of the products priced from ``min_price``."""
     t = Tables(spark, tables_dir)
     parents = t.products.where(F.col("price") >= min_price)
     return search.children_of(t.product_images, "product_id", parents).select(
@@ -157,6 +168,7 @@ WHERE product_id IN (SELECT id FROM products WHERE price >= 500000)
 
 
 def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account profiles in the session shape, without secrets."""
     return search.user_profiles(Tables(spark, tables_dir).users).select(
         "id", "created_at", "updated_at", "avatar_url", "nickname", "username", "email", "phone",
         "is_admin")

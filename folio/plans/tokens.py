@@ -11,13 +11,16 @@ PRUNE_AS_OF = 1640995200
 
 
 def token_revoke_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session token table built from the request log, with revocations applied."""
     return tokens.token_table(Tables(spark, tables_dir).shop_events)
 
 
 def token_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each token use in the log: was the token already revoked (or never issued)?"""
     return tokens.token_status(Tables(spark, tables_dir).shop_events)
 
 
 def token_prune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token table without tokens that expired before PRUNE_AS_OF."""
     table = tokens.token_table(Tables(spark, tables_dir).shop_events)
     return tokens.token_prune(table, PRUNE_AS_OF).select("jti", "user_identity", "expires")
