@@ -125,3 +125,17 @@ SELECT e.id AS seq, e.user_id, product_id, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN u.nickname END AS user_name
 FROM e LEFT JOIN users u ON u.id = e.user_id
 """
+
+# Shares of each star over each product's first page (20) of reviews; a map, so it is
+# compared in tests rather than registered.
+RATING_DISTRIBUTION_SQL = f"""
+WITH r AS ({REVIEWS_SQL}),
+o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY id) AS position FROM r),
+a AS (SELECT product_id, COUNT(*) AS n, COUNT(*) FILTER (rating = 1) AS c1, COUNT(*) FILTER (rating = 2) AS c2,
+             COUNT(*) FILTER (rating = 3) AS c3, COUNT(*) FILTER (rating = 4) AS c4,
+             COUNT(*) FILTER (rating = 5) AS c5 FROM o WHERE position <= 20 GROUP BY 1)
+SELECT p.id AS product_id,
+       MAP {{'1': coalesce(c1 / n, 0.0), '2': coalesce(c2 / n, 0.0), '3': coalesce(c3 / n, 0.0),
+             '4': coalesce(c4 / n, 0.0), '5': coalesce(c5 / n, 0.0)}} AS shares
+FROM products p LEFT JOIN a ON a.product_id = p.id
+"""

@@ -11,6 +11,7 @@ CASES = [
     (jobs.rating_summary_job, jobs.RATING_SUMMARY_SQL),
     (jobs.verified_purchase_job, jobs.VERIFIED_PURCHASE_SQL),
     (jobs.review_admission_job, jobs.REVIEW_ADMISSION_SQL),
+    (jobs.rating_distribution_job, jobs.RATING_DISTRIBUTION_SQL),
 ]
 
 
