@@ -28,8 +28,8 @@ from folio.llm.texts import parts, stored, utf8
 LENGTH = 100  # bytes of a passage
 PIECE = 32  # bytes of an anchor
 SPAN = LENGTH - PIECE + 1  # anchors in a passage
-LONGEST = 64  # passages in a stretch
-CHUNK = 1 << 17
+LONGEST = SPAN  # passages in a stretch: as many as can share an anchor without a period
+CHUNK = 1 << 16
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -57,13 +57,16 @@ def sliding(pick: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return pick(x[:len(x) - (width - done)], x[width - done:]) if width > done else x
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut the passages of ``data`` into stretches: first passage, their number, anchor,
-    digest of the text, and whether it may repeat a passage inside itself."""
+    digest of the text, and whether it may repeat a passage inside itself. No stretch
+    reaches across ``borders``."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * UP[:len(data)], dtype=np.uint64)])
     hashes = mixed((sums[PIECE:] - sums[:-PIECE]) * DOWN[:len(data) - PIECE + 1])
     anchor = sliding(np.minimum, hashes, SPAN)
-    cut = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+    new[borders[borders < len(new)]] = True
+    cut = np.flatnonzero(new)
     number = np.diff(np.concatenate([cut, [len(anchor)]]))
     # Texts with a short period keep one anchor for long; they are cut at a fixed length.
     if number.max() > LONGEST:
@@ -93,16 +96,18 @@ def deal(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, most=8 << 20):
             data, starts = utf8(batch.column("text"))
-            rows = [[] for _ in range(6)]
-            for doc in np.flatnonzero(np.diff(starts) >= LENGTH).tolist():
-                text = data[starts[doc]:starts[doc + 1]]
-                for at in range(0, len(text) - LENGTH + 1, CHUNK):
-                    found = stretches(text[at:at + CHUNK + LENGTH - 1].astype(np.uint64))
-                    for column, values in zip(rows, (np.full(len(found[0]), doc), found[0] + at, *found[1:]), strict=True):
-                        column.append(values)
-            if not rows[0]:
+            # A text's passages end where its last 99 bytes begin.
+            borders = np.union1d(starts, np.maximum(starts[1:] - LENGTH + 1, starts[:-1]))
+            rows = []
+            for at in range(0, len(data) - LENGTH + 1, CHUNK):
+                since, *more = stretches(data[at:at + CHUNK + LENGTH - 1].astype(np.uint64), borders[np.searchsorted(borders, at):] - at)
+                since = since + at
+                doc = np.searchsorted(starts, since, "right") - 1
+                whole = since + LENGTH <= starts[doc + 1]
+                rows.append([x[whole] for x in (doc, since - starts[doc], *more)])
+            if not rows:
                 continue
-            doc, since, number, anchor, digest, periodic = map(np.concatenate, rows)
+            doc, since, number, anchor, digest, periodic = map(np.concatenate, zip(*rows, strict=True))
             ids = batch.column("doc_id")
             rank = np.argsort(np.argsort(np.array(ids.to_pylist()), kind="stable"), kind="stable")
             order = np.lexsort((since, rank[doc], digest, anchor))
@@ -119,22 +124,30 @@ def deal(docs: DataFrame) -> DataFrame:
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in sorted order, by doubling the compared length."""
+    """Starts of all suffixes in sorted order, by doubling the compared length. Only
+    suffixes that are still tied are compared again."""
     n = len(text)
     padded = np.concatenate([text.astype(np.uint64) + np.uint64(1), np.zeros(7, np.uint64)])  # codes of 1 to 257
     key = np.zeros(n, np.uint64)
     for k in range(7):
         key = key * np.uint64(258) + padded[k:k + n]
+    order = np.argsort(key)
+    key = key[order]
+    new = np.concatenate([[True], key[1:] != key[:-1], [True]])  # which rows begin a group of ties
+    rank = np.zeros(2 * n + 7, np.int64)  # 0 beyond the end
+    rank[order] = np.maximum.accumulate(np.where(new[:n], np.arange(n), 0)) + 1
     compared = 7
     while True:
-        order = np.argsort(key)
-        new = np.concatenate([[False], key[order][1:] != key[order][:-1]])
-        if new.sum() == n - 1 or n == 0:
+        tied = np.flatnonzero(~(new[:-1] & new[1:]))
+        if not len(tied):
             return order
-        rank = np.empty(n + compared, np.uint64)
-        rank[order] = np.cumsum(new) + 1
-        rank[n:] = 0
-        key = rank[:n] * np.uint64(n + 2) + rank[compared:compared + n]
+        some = order[tied]
+        key = rank[some] * (n + 1) + rank[np.minimum(some + compared, 2 * n)]
+        by = np.argsort(key)
+        key, some = key[by], some[by]
+        order[tied] = some
+        new[tied[1:][key[1:] != key[:-1]]] = True
+        rank[some] = np.maximum.accumulate(np.where(new[tied], tied, 0)) + 1
         compared *= 2
 
 
@@ -157,7 +170,7 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     for _ in range(1, length):
         if not len(open_rows):
             break
-        interval = np.cumsum(border)
+        interval = np.cumsum(border, dtype=np.int32)
         parted = interval[extended[open_rows]] != interval[extended[open_rows - 1]]
         border[open_rows[parted]] = True
         open_rows = open_rows[~parted]
