@@ -29,7 +29,8 @@ LENGTH = 100  # bytes of a passage
 PIECE = 32  # bytes of an anchor
 SPAN = LENGTH - PIECE + 1  # anchors in a passage
 LONGEST = SPAN  # passages in a stretch: as many as can share an anchor without a period
-CHUNK = 1 << 16
+CHUNK = 1 << 14  # bytes worked on at once, small enough for a processor cache
+TOGETHER = 800  # stretches compared at once, for the same reason
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -167,13 +168,15 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     first = text[order]
     border = np.concatenate([[True], first[1:] != first[:-1]]) | (first == 0)
     open_rows = np.flatnonzero(~border)
+    above, below = extended[open_rows - 1], extended[open_rows]
     for _ in range(1, length):
         if not len(open_rows):
             break
         interval = np.cumsum(border, dtype=np.int32)
-        parted = interval[extended[open_rows]] != interval[extended[open_rows - 1]]
-        border[open_rows[parted]] = True
-        open_rows = open_rows[~parted]
+        parted = interval.take(below) != interval.take(above)
+        if parted.any():
+            border[open_rows[parted]] = True
+            open_rows, above, below = open_rows[~parted], above[~parted], below[~parted]
     return order, np.cumsum(border)
 
 
@@ -196,7 +199,7 @@ def repeated(texts: list[bytes], docs: np.ndarray, since: np.ndarray) -> tuple[n
     return owner[later], within[later]
 
 
-def compare(wanted: DataFrame, docs: DataFrame, block: int = 1 << 20) -> DataFrame:
+def compare(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Runs of repeated bytes ``doc_id, since, upto`` in the stretches ``wanted`` (``doc_id,
     since, number, anchor, hot``), whose texts come from ``docs``."""
     kind = dict(docs.dtypes)["doc_id"]
@@ -223,7 +226,7 @@ def compare(wanted: DataFrame, docs: DataFrame, block: int = 1 << 20) -> DataFra
               .repartition("anchor").sortWithinPartitions("anchor"))
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held: list[pa.RecordBatch] = []
 
         def settle(table: pa.Table) -> pa.RecordBatch:
             ids, since = table.column("doc_id").combine_chunks(), table.column("since").to_numpy()
@@ -236,17 +239,18 @@ def compare(wanted: DataFrame, docs: DataFrame, block: int = 1 << 20) -> DataFra
             return pa.record_batch({"doc_id": ids.take(pa.array(owner[new])), "since": pa.array(since[new]), "upto": pa.array(since[last] + LENGTH)})
 
         for batch in batches:
-            held.append(batch)
-            size += batch.column("content").nbytes
-            if size > block:
-                # All stretches of an anchor are compared together: the last one may go on.
-                table = pa.Table.from_batches(held)
-                anchors = table.column("anchor").to_numpy()
-                to = int(np.searchsorted(anchors, anchors[-1]))
-                if to:
-                    yield settle(table.slice(0, to))
-                    held = table.slice(to).to_batches()
-                    size = sum(b.column("content").nbytes for b in held)
+            table = pa.Table.from_batches([*held, batch])
+            anchors, at = table.column("anchor").to_numpy(), 0
+            while at + TOGETHER < len(table):
+                # All stretches of an anchor are compared together; the last one may go on.
+                to = int(np.searchsorted(anchors, anchors[at + TOGETHER]))
+                if to == at:
+                    to = int(np.searchsorted(anchors, anchors[at], "right"))
+                    if to == len(table):
+                        break
+                yield settle(table.slice(at, to - at))
+                at = to
+            held = table.slice(at).to_batches()
         if held:
             yield settle(pa.Table.from_batches(held))
 
