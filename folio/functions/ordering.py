@@ -1,8 +1,8 @@
 """Positions, pages and bounded rankings.
 
 Positions over a whole ordered table are computed without a single-partition
-window: the table is range-sorted, each partition's rows are counted, and each
-row's position is its partition's offset plus its place in the partition.
+window: the table is range-sorted and stored once, each stored partition's rows are
+counted, and each row's position is its partition's offset plus its place in it.
 """
 
 from __future__ import annotations
@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.session import materialize
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position following ``order`` (which must be a total order)."""
-    ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    """Add a 1-based position following ``order`` (which must be a total order).
+
+    Counting and numbering read the same stored rows: a second sort may cut the
+    partitions elsewhere, and the offsets would no longer fit.
+    """
+    ordered = materialize(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("__part", F.shiftright("__mid", _PART_BITS))
     # One row per partition: bounded by the partition count, so the window is small.
     counts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"),

@@ -111,7 +111,9 @@ def product_search(products: DataFrame, images: DataFrame, q: str | None = None,
 
 
 def created_range_page(df: DataFrame, from_date, to_date, limit, page, order: list[Column]) -> tuple:
-    matches = df if not from_date else df.where(F.col("created_at").between(from_date, to_date))
+    """Rows created from ``from_date`` (absent or zero: all rows) to ``to_date`` (absent: now)."""
+    upto = F.unix_timestamp() if to_date is None else F.lit(to_date)
+    matches = df if not from_date else df.where(F.col("created_at").between(F.lit(from_date), upto))
     return matches, paginate(matches, order, limit, page)
 
 

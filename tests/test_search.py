@@ -57,3 +57,21 @@ def test_pages_partition_the_result(spark):
     assert sorted(seen) == list(range(53))
     assert paginate(df, [F.col("id")], 0, 1).count() == 0
     assert [r.position for r in paginate(df, [F.col("id")], -5, 0).collect()][:2] == [1, 2]
+
+
+def test_range_search_without_upper_bound(spark, tables_dir):
+    from folio.operators.search import order_search
+    from folio.sources.tables import read_table
+    orders = read_table(spark, tables_dir, "shop_orders")
+    page = order_search(orders, from_date=1640995200).first()
+    assert page["total"] == orders.where("created_at >= 1640995200").count()
+
+
+def test_positions_with_carried_columns(spark):
+    """Rows wide and many enough that two separate sorts would cut partitions differently."""
+    from pyspark.sql import functions as F
+    from folio.functions.ordering import with_position
+    rows = spark.range(3_000_000).select(F.xxhash64("id").alias("key"), "id", F.repeat(F.hex("id"), 4).alias("title"))
+    numbered = with_position(rows, [F.col("key"), F.col("id")]).agg(
+        F.count("title").alias("n"), F.countDistinct("position").alias("different"), F.max("position").alias("last")).first()
+    assert tuple(numbered) == (3_000_000, 3_000_000, 3_000_000)
