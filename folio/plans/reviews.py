@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import reviews
+from folio.session import materialize, scratch_path
+from folio.sources.files import write_snapshot
 from folio.sources.tables import Tables
 
 ADMISSION_AS_OF = 1704067200
@@ -55,6 +57,18 @@ def review_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     ADMISSION_AS_OF)["results"]
 
 
+def review_admission_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission of reviews only from users who ordered that very product. The accepted
+    reviews and the rejects are written before the verdicts are returned."""
+    t = Tables(spark, tables_dir)
+    found = reviews.review_admission(_reviews(t), t.products, t.users, t.shop_orders, t.order_details,
+                                     ADMISSION_AS_OF, mode="corrected")
+    results = materialize(found["results"])
+    write_snapshot({"reviews": found["reviews"], "rejects": results.where("not accepted")},
+                   scratch_path(spark, "review-admission"))
+    return results
+
+
 # Valid review requests parsed in DuckDB: a JSON object with string title, content and
 # product_id and a whole rating 1..5; repeated seq once.
 REVIEWS_SQL = """

@@ -80,6 +80,15 @@ def product_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  to_date=9999999999, limit=20, page=2)
 
 
+def product_search_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue search with bounds that each work alone: a highest price and a latest
+    update time, without lowest ones."""
+    t = Tables(spark, tables_dir)
+    return search.product_search(t.products, t.product_images, q="tuoi", sort="price,desc", min_price=None,
+                                 max_price=200000, from_date=None, to_date=1672531200, limit=20, page=1,
+                                 mode="corrected")
+
+
 PRODUCT_SEARCH_SQL = f"""
 WITH m AS (SELECT * FROM products WHERE {FOLD_SQL.format('title')} LIKE '%tuoi%'
            AND price BETWEEN 50000 AND 200000),
@@ -92,6 +101,10 @@ SELECT CAST(position AS INTEGER) AS position, p.id, title, price, created_at, ca
 FROM p LEFT JOIN i ON i.product_id = p.id
 """
 
+PRODUCT_SEARCH_CORRECTED_SQL = (PRODUCT_SEARCH_SQL
+                                .replace("price BETWEEN 50000 AND 200000", "price <= 200000 AND updated_at <= 1672531200")
+                                .replace("BETWEEN 21 AND 40", "BETWEEN 1 AND 20"))
+
 
 def order_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admin order list: orders of January 2022, page 2, with the match count."""

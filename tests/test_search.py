@@ -13,6 +13,7 @@ CASES = [
     (jobs.paginate_job, jobs.PAGINATE_SQL),
     (jobs.page_metadata_job, jobs.PAGE_METADATA_SQL),
     (jobs.product_search_job, jobs.PRODUCT_SEARCH_SQL),
+    (jobs.product_search_corrected_job, jobs.PRODUCT_SEARCH_CORRECTED_SQL),
     (jobs.order_search_job, jobs.ORDER_SEARCH_SQL),
     (jobs.coupon_search_job, jobs.COUPON_SEARCH_SQL),
     (jobs.lookup_by_key_job, jobs.LOOKUP_BY_KEY_SQL),
