@@ -1,8 +1,8 @@
 """Typed requests from the shop's raw request log.
 
 Each log row carries an action and its JSON body as text. Bodies are parsed
-once into a variant; each key's JSON type is read with ``schema_of_variant`` so
-that a number sent as text, a cut-short body or a missing key are told apart.
+once per row, and the JSON type of each key is checked, so that a number sent as
+text, a cut-short body or a missing key are told apart.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ WHOLE_BOUNDS = {"quantity": (1, None), "rating": (1, 5)}
 
 # Typed output columns of a request and their Spark types.
 REQUEST_COLUMNS = (
-    ("product_id", "string"), ("quantity", "int"), ("code", "string"), ("address_id", "string"),
+    ("product_id", "string"), ("quantity", "bigint"), ("code", "string"), ("address_id", "string"),
     ("coupon_code", "string"), ("content", "string"), ("title", "string"), ("rating", "int"),
     ("published", "boolean"), ("jti", "string"), ("token_type", "string"), ("expires", "bigint"),
     ("except_jti", "string"),
@@ -61,6 +61,8 @@ def is_object(variant: Column) -> Column:
 
 _SPARK_TYPES = {"string": "string", "int": "int", "bigint": "bigint", "boolean": "boolean"}
 _INT_MAX = 2147483647
+# Larger quantities count as this many units: more than any stock, and sums still fit.
+MOST_UNITS = 1 << 53
 
 
 def _is_whole(value) -> bool:
@@ -86,7 +88,9 @@ def _check_body(action: str, body) -> tuple[str | None, dict | None]:
             ok = isinstance(value, (int, float)) and not isinstance(value, bool)
         else:
             lo, hi = WHOLE_BOUNDS[key]
-            ok = _is_whole(value) and lo <= value <= (hi if hi is not None else _INT_MAX)
+            ok = _is_whole(value) and lo <= value and (hi is None or value <= hi)
+            if ok and hi is None:
+                obj[key] = min(int(value), MOST_UNITS)
         if not ok:
             return f"bad_{key}", obj
     return None, obj
@@ -133,7 +137,7 @@ def distinct_requests(events: DataFrame) -> DataFrame:
 
 
 def parse_requests(events: DataFrame, actions: tuple[str, ...] | None = None,
-                   columns: tuple[str, ...] | None = None) -> DataFrame:
+                   columns: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed requests with a ``valid`` flag and the first ``problem`` of invalid ones.
 
     Input: request log rows (seq, ts, user_id, action, body), already free of
@@ -141,7 +145,8 @@ def parse_requests(events: DataFrame, actions: tuple[str, ...] | None = None,
     of ``REQUEST_COLUMNS`` by default; null when absent or of the wrong JSON
     type), ``problem`` and ``valid``. A body is valid when it is a JSON object
     holding the action's required keys with the right JSON types and ranges;
-    extra keys are allowed; numbers given as text are wrong types.
+    extra keys are allowed; numbers given as text are wrong types. ``keep`` names
+    further input columns to carry along.
 
     Each body is parsed once, in Arrow batches; the checks are a few lines of
     per-row Python.
@@ -150,7 +155,7 @@ def parse_requests(events: DataFrame, actions: tuple[str, ...] | None = None,
         events = events.where(F.col("action").isin(*actions))
     wanted = tuple(c for c in REQUEST_COLUMNS if columns is None or c[0] in columns)
     parsed = events.withColumn("__r", _body_parser(wanted)(F.col("action"), F.col("body")))
-    return parsed.select("seq", "ts", "user_id", "action", *[F.col(f"__r.{n}").alias(n) for n, _ in wanted],
+    return parsed.select("seq", "ts", "user_id", "action", *keep, *[F.col(f"__r.{n}").alias(n) for n, _ in wanted],
                          F.col("__r.problem").alias("problem")) \
         .withColumn("valid", F.col("problem").isNull())
 

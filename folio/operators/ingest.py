@@ -26,9 +26,10 @@ def split_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def split_requests(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed requests, quarantine) from the raw request log, one row per seq."""
-    parsed = parse_requests(distinct_requests(events)).join(
-        distinct_requests(events).select("seq", "body"), "seq")
+    """(typed requests, quarantine) from the raw request log, one row per seq. A quantity
+    that the stored integer column cannot hold becomes null; its request stays valid."""
+    parsed = parse_requests(distinct_requests(events), keep=("body",)) \
+        .withColumn("quantity", F.col("quantity").try_cast("int"))
     typed = parsed.where("valid").select("seq", "ts", "user_id", "action",
                                          *[name for name, _ in REQUEST_COLUMNS])
     quarantine = parsed.where(~F.col("valid")).select("seq", "ts", "user_id", "action", "body",

@@ -141,7 +141,7 @@ def review_admission(candidates: DataFrame, products: DataFrame, users: DataFram
     (an earlier accepted candidate of the same user and product).
 
     Returns ``results`` (seq, user_id, product_id, accepted, reason, user_name)
-    and ``reviews`` (accepted rows, published at ``as_of``).
+    ``reviews`` (accepted rows, published at ``as_of``) and ``rejects``.
     """
     pairs = candidates.select("user_id", "product_id").distinct()
     verdict = verified_purchase(pairs, orders, lines)
@@ -164,4 +164,4 @@ def review_admission(candidates: DataFrame, products: DataFrame, users: DataFram
         F.col("id").cast("string").alias("id"), "created_at", F.col("__nick").alias("user_name"),
         "title", "rating", F.lit(True).alias("published"), F.lit(as_of).cast("long").alias("published_at"),
         "content", "product_id", "user_id")
-    return {"results": results, "reviews": accepted}
+    return {"results": results, "reviews": accepted, "rejects": results.where(~F.col("accepted"))}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import inventory, orders
+from folio.sources.files import saved
 from folio.sources.tables import Tables
 
 NEW_LINES_FROM = 1672531200     # lines at or after this second are "new" sales
@@ -46,9 +47,17 @@ def coupon_redemptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.coupon_redemptions(t.coupons, t.shop_orders)
 
 
-def coupon_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled coupon sweep at REFRESH_AS_OF: enabled flag before and after."""
-    out = orders.coupon_refresh(Tables(spark, tables_dir).coupons, REFRESH_AS_OF)
+def order_changes(changed: dict[str, DataFrame], products: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The outputs of ``order_cancel`` or ``order_set_status`` with the ``stock`` that the
+    orders they cancelled leave."""
+    return changed | {"stock": inventory.stock_after_cancels(products, lines, changed["cancelled"])}
+
+
+def coupon_refresh_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The scheduled coupon sweep at REFRESH_AS_OF: writes the coupon table and returns the
+    enabled flag before and after."""
+    swept = orders.coupon_refresh(Tables(spark, tables_dir).coupons, REFRESH_AS_OF)
+    out = saved(spark, {"coupons": swept}, "coupon-refresh", target)["coupons"]
     return out.select("id", "is_enable_before", F.col("is_enable").alias("is_enable_after"))
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import maintenance, reviews
-from folio.session import scratch_path
-from folio.sources.files import write_snapshot
+from folio.sources.files import saved
 from folio.sources.tables import Tables
 
 
@@ -23,7 +22,8 @@ FROM users
 """
 
 
-def delete_cascade_job(spark: SparkSession, tables_dir: str, n_roots: int = 5) -> DataFrame:
+def delete_cascade_job(spark: SparkSession, tables_dir: str, n_roots: int = 5,
+                       target: str | None = None) -> DataFrame:
     """Delete the ``n_roots`` publishers with the smallest ids and everything beneath them;
     products with reviews restrict. Writes the new snapshot and returns the per-root summary."""
     t = Tables(spark, tables_dir)
@@ -31,9 +31,7 @@ def delete_cascade_job(spark: SparkSession, tables_dir: str, n_roots: int = 5) -
     restricted = reviews.review_pairs(t.shop_events).select("product_id")
     out = maintenance.delete_publishers(t.publishers, t.products, t.product_images, t.product_cost,
                                         t.order_details, roots, restricted)
-    folder = scratch_path(spark, "delete-cascade")
-    write_snapshot({k: v for k, v in out.items() if k != "summary"}, folder)
-    return out["summary"]
+    return saved(spark, out, "delete-cascade", target)["summary"]
 
 
 DELETE_CASCADE_SQL = """

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import reviews
-from folio.session import materialize, scratch_path
-from folio.sources.files import write_snapshot
+from folio.sources.files import saved
 from folio.sources.tables import Tables
 
 ADMISSION_AS_OF = 1704067200
@@ -50,23 +49,23 @@ def verified_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.verified_purchase(reviews.review_pairs(t.shop_events), t.shop_orders, t.order_details)
 
 
-def review_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review requests admitted or rejected with the first failed check."""
+def _admission(spark: SparkSession, tables_dir: str, mode: str, target: str | None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reviews.review_admission(_reviews(t), t.products, t.users, t.shop_orders, t.order_details,
-                                    ADMISSION_AS_OF)["results"]
+    found = reviews.review_admission(_reviews(t), t.products, t.users, t.shop_orders, t.order_details,
+                                     ADMISSION_AS_OF, mode)
+    return saved(spark, found, "review-admission", target)["results"]
 
 
-def review_admission_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admission of reviews only from users who ordered that very product. The accepted
-    reviews and the rejects are written before the verdicts are returned."""
-    t = Tables(spark, tables_dir)
-    found = reviews.review_admission(_reviews(t), t.products, t.users, t.shop_orders, t.order_details,
-                                     ADMISSION_AS_OF, mode="corrected")
-    results = materialize(found["results"])
-    write_snapshot({"reviews": found["reviews"], "rejects": results.where("not accepted")},
-                   scratch_path(spark, "review-admission"))
-    return results
+def review_admission_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Review requests admitted or rejected with the first failed check. Writes the
+    published reviews and the rejects."""
+    return _admission(spark, tables_dir, "reference", target)
+
+
+def review_admission_corrected_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Admission of reviews only from users who ordered that very product. Writes the
+    published reviews and the rejects."""
+    return _admission(spark, tables_dir, "corrected", target)
 
 
 # Valid review requests parsed in DuckDB: a JSON object with string title, content and

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from folio.session import scratch_path
+
 
 def json_export(docs: DataFrame, path: str) -> None:
     """Write documents as JSON Lines, keeping null fields as JSON null."""
@@ -40,19 +42,35 @@ def with_day(df: DataFrame, column: str = "created_at") -> DataFrame:
     return df.withColumn("day", utc_day(F.col(column)))
 
 
-def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+COMPLETE = "complete"  # names the tables of a finished snapshot; written after all of them
+
+
+def write_snapshot(tables: dict[str, DataFrame], folder: str) -> None:
     """Write each table of a new snapshot to its own folder under ``folder``.
 
-    Parquet has no multi-table transaction, so a snapshot is complete only when
-    every table is written; readers switch to the folder afterwards, and inputs
-    are never overwritten.
+    Parquet has no multi-table transaction. The list of tables is written last, and
+    ``read_snapshot`` refuses a folder without it, so nothing of a failed run is ever
+    used. Inputs and earlier snapshots are never overwritten.
     """
-    paths = {}
     for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return paths
+        df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    spark.createDataFrame([(name,) for name in tables], "name string").write.json(f"{folder.rstrip('/')}/{COMPLETE}")
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of a finished snapshot by name; an error if it was never finished."""
+    folder = folder.rstrip("/")
+    names = [r["name"] for r in spark.read.schema("name string").json(f"{folder}/{COMPLETE}").collect()]
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+
+
+def saved(spark: SparkSession, tables: dict[str, DataFrame], job: str, target: str | None = None) -> dict[str, DataFrame]:
+    """Write what a job changes and return it as stored: below ``target``, or in a new
+    folder named after ``job`` under the shared checkpoint folder."""
+    folder = target or scratch_path(spark, job)
+    write_snapshot(tables, folder)
+    return read_snapshot(spark, folder)
 
 
 def by_day(df: DataFrame, files_per_day: int = 1, spread: str | None = None) -> DataFrame:
