@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,8 +54,11 @@ def write_snapshot(tables: dict[str, DataFrame], folder: str) -> None:
     ``read_snapshot`` refuses a folder without it, so nothing of a failed run is ever
     used. Inputs and earlier snapshots are never overwritten.
     """
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(4) as pool:  # small tables do not wait for each other
+        list(pool.map(write, tables))
     spark = next(iter(tables.values())).sparkSession
     spark.createDataFrame([(name,) for name in tables], "name string").write.json(f"{folder.rstrip('/')}/{COMPLETE}")
 

@@ -54,9 +54,11 @@ def latest_state(spark: SparkSession, out_dir: str, keys: list[str], schema: Str
 
 
 def run_available(query_builder, checkpoint: str, out_dir: str, output_mode: str = "update",
-                  name: str | None = None, state_partitions: int | None = None) -> None:
+                  name: str | None = None, state_partitions: int | None = None, sink=None) -> None:
     """Run a stream over everything available now and stop; resumes from ``checkpoint``.
 
+    Batches go to ``sink``, or to ``changes_writer(out_dir)``.
+
     ``state_partitions`` sets the number of shuffle (and state store) partitions while
     the query runs. A stateful query records it at its first start and keeps it on
     every restart, so it should match the expected state size, not the session default.
@@ -67,7 +69,7 @@ def run_available(query_builder, checkpoint: str, out_dir: str, output_mode: str
     if state_partitions:
         spark.conf.set(key, str(state_partitions))
     try:
-        writer = (query_builder.writeStream.outputMode(output_mode).foreachBatch(changes_writer(out_dir))
+        writer = (query_builder.writeStream.outputMode(output_mode).foreachBatch(sink or changes_writer(out_dir))
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True))
         if name:
             writer = writer.queryName(name)
