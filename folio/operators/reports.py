@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.lines import net_amount, sold_lines
+from folio.functions.lines import distinct_lines, net_amount, sold_lines
 from folio.functions.ordering import ranked, stable_hash_order, with_position
 from folio.schemas import WIDE_MONEY
 from folio.sources.files import utc_day
@@ -251,3 +251,51 @@ def approx_best_sellers(lines: DataFrame, products: DataFrame, k: int = 10,
     if not safe:
         top = ranked(units_per_product(lines), [F.desc("units"), F.asc("product_id")], k)
     return product_details(top, products, "title").select("rank", "product_id", "title", "units")
+
+
+def month_of(epoch_seconds: str) -> Column:
+    """The first day of the UTC month of an epoch-seconds column."""
+    return F.trunc(utc_day(F.col(epoch_seconds)), "month").alias("month")
+
+
+def profit_by_month(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Units, revenue, cost of goods and profit per calendar month, from all order lines.
+
+    A product's unit cost is the mean buy cost over all its receipts, weighted by units.
+    Revenue of lines without one is shown as ``uncosted_revenue`` and left out of profit.
+    Lines are summed per month and product before they meet the costs.
+    """
+    sold = (distinct_lines(lines, "created_at", "product_id", "quantity", "price", "discount")
+            .groupBy(month_of("created_at"), "product_id")
+            .agg(F.sum("quantity").alias("units"), F.sum(net_amount()).alias("revenue")))
+    bought = F.sum("quantity")
+    unit = (costs.groupBy("product_id")
+            .agg(F.when(bought != 0, F.sum(F.col("cost") * F.col("quantity")).cast("double") / bought).alias("unit_cost")))
+    known = F.col("unit_cost").isNotNull()
+    months = sold.join(unit, "product_id", "left").groupBy("month").agg(
+        F.sum("units").cast("long").alias("units"), F.sum("revenue").cast(WIDE_MONEY).alias("revenue"),
+        F.coalesce(F.sum(F.when(~known, F.col("revenue"))), F.lit(0)).cast(WIDE_MONEY).alias("uncosted_revenue"),
+        F.coalesce(F.sum(F.col("units") * F.col("unit_cost")), F.lit(0.0)).alias("cost"))
+    return months.withColumn("profit", (F.col("revenue") - F.col("uncosted_revenue")).cast("double") - F.col("cost"))
+
+
+def stock_flow_by_month(costs: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Opening stock, units received and sold, and closing stock per product and calendar
+    month with any movement. Lines of cancelled orders do not count as sold.
+
+    The running balance goes over one row per month, so no product's lines are gathered.
+    """
+    cancelled = orders.where(F.col("status") == 0).select(F.col("id").alias("order_id"))
+    key = ["product_id", "month"]
+    received = (costs.where(F.col("product_id").isNotNull()).groupBy("product_id", month_of("created_at"))
+                .agg(F.sum("quantity").alias("received"), F.sum("total").alias("spent")))
+    sold = (sold_lines(lines, "created_at", "order_id", "quantity").join(cancelled, "order_id", "left_anti")
+            .groupBy("product_id", month_of("created_at")).agg(F.sum("quantity").alias("sold")))
+    flow = received.join(sold, key, "full_outer").select(
+        *key, F.coalesce("received", F.lit(0)).cast("long").alias("received"),
+        F.coalesce("spent", F.lit(0)).cast(WIDE_MONEY).alias("spent"),
+        F.coalesce("sold", F.lit(0)).cast("long").alias("sold"))
+    change = F.col("received") - F.col("sold")
+    closing = F.sum(change).over(Window.partitionBy("product_id").orderBy("month")).cast("long")
+    return (flow.withColumn("closing", closing).withColumn("opening", F.col("closing") - change)
+            .select(*key, "opening", "received", "spent", "sold", "closing"))

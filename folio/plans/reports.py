@@ -172,3 +172,42 @@ SELECT CAST(to_timestamp(created_at) AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(SUM(quantity * (price - discount)) AS DECIMAL(38,2)) AS revenue
 FROM l GROUP BY 1
 """
+
+
+def profit_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit and loss per calendar month over all order lines."""
+    t = Tables(spark, tables_dir)
+    return reports.profit_by_month(t.order_details, t.product_cost)
+
+
+PROFIT_BY_MONTH_SQL = """
+WITH c AS (SELECT product_id, CAST(SUM(cost * quantity) AS DOUBLE) / nullif(SUM(quantity), 0) AS u
+           FROM product_cost WHERE product_id IS NOT NULL GROUP BY 1),
+l AS (SELECT DISTINCT id, created_at, product_id, quantity, quantity * (price - discount) AS r FROM order_details)
+SELECT CAST(date_trunc('month', make_timestamp(created_at * 1000000)) AS DATE) AS month,
+       CAST(SUM(quantity) AS BIGINT) AS units, SUM(r) AS revenue,
+       coalesce(SUM(r) FILTER (c.u IS NULL), 0) AS uncosted_revenue, coalesce(SUM(quantity * c.u), 0) AS cost,
+       CAST(coalesce(SUM(r) FILTER (c.u IS NOT NULL), 0) AS DOUBLE) - coalesce(SUM(quantity * c.u), 0) AS profit
+FROM l LEFT JOIN c ON c.product_id = l.product_id GROUP BY 1
+"""
+
+
+def stock_flow_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goods in and goods out per product and calendar month, with opening and closing stock."""
+    t = Tables(spark, tables_dir)
+    return reports.stock_flow_by_month(t.product_cost, t.order_details, t.shop_orders)
+
+
+STOCK_FLOW_BY_MONTH_SQL = """
+WITH m AS (
+  SELECT product_id, created_at, quantity AS received, total AS spent, 0 AS sold FROM product_cost
+  UNION ALL
+  SELECT product_id, created_at, 0, 0, quantity FROM (SELECT DISTINCT * FROM order_details)
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE status = 0)),
+g AS (SELECT product_id, CAST(date_trunc('month', make_timestamp(created_at * 1000000)) AS DATE) AS month,
+             SUM(received) AS received, SUM(spent) AS spent, SUM(sold) AS sold
+      FROM m WHERE product_id IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT *, SUM(received - sold) OVER (PARTITION BY product_id ORDER BY month) AS closing FROM g)
+SELECT product_id, month, CAST(closing - received + sold AS BIGINT) AS opening, CAST(received AS BIGINT) AS received,
+       spent, CAST(sold AS BIGINT) AS sold, CAST(closing AS BIGINT) AS closing FROM b
+"""

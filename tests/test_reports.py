@@ -15,11 +15,17 @@ from oracle import assert_same
     (jobs.true_profit_ranking_job, jobs.TRUE_PROFIT_RANKING_SQL),
     (jobs.intake_statistics_job, jobs.INTAKE_STATISTICS_SQL),
     (jobs.daily_sales_job, jobs.DAILY_SALES_SQL),
+    (jobs.stock_flow_by_month_job, jobs.STOCK_FLOW_BY_MONTH_SQL),
 ])
 def test_report_matches_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
 
 
+def test_profit_by_month_matches_sql(spark, tables_dir):
+    # Sums of doubles depend on their order in the last digits, so amounts are compared to the cent.
+    assert_same(jobs.profit_by_month_job(spark, tables_dir), tables_dir, jobs.PROFIT_BY_MONTH_SQL, places=2)
+
+
 def _lines(spark, rows):
     return make_df(spark,
         rows, "id string, created_at bigint, product_id string, order_id string, price decimal(18,2), "
