@@ -1,9 +1,9 @@
 """Compressed token files: a static range asymmetric numeral system.
 
 One frequency table, made from all ids of the corpus, is shared by every block. A block
-holds whole documents and is coded by itself: its ids are dealt over 1,024 interleaved
+holds whole documents and is coded by itself: its ids are dealt over 2,048 interleaved
 lanes, each with its own coder state, that write to one stream of 32-bit words. Every
-128 steps a checkpoint keeps the states and the place in the stream, so parts of a block
+64 steps a checkpoint keeps the states and the place in the stream, so parts of a block
 can be decoded in parallel or alone. A checksum covers the ids of each block.
 
 The archive is a folder of Parquet files written and committed by Spark: ``table`` with
@@ -27,8 +27,8 @@ from folio.llm.tokens import Encoder
 
 SCALE = 20  # frequencies sum to 2 ** SCALE, so a table holds up to a million different ids
 LOW = np.uint64(1 << 31)  # coder states stay between LOW and LOW << 32
-LANES = 1024
-STEPS = 128  # between checkpoints
+LANES = 2048
+STEPS = 64  # between checkpoints
 BLOCK = 1 << 19  # ids after which a block is closed
 WORD, HALF, MASK = np.uint64(0xFFFFFFFF), np.uint64(32), np.uint64((1 << SCALE) - 1)
 
@@ -116,14 +116,16 @@ def token_blocks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         def block() -> pa.RecordBatch:
             texts = [t for _, more in held for t in more]
             ids = np.frombuffer(b"".join(texts), "<u4")
-            used, times = np.unique(ids, return_counts=True)
+            times = np.bincount(ids)
+            used = np.flatnonzero(times)
+            times = times[used]
             narrow = "<u2" if len(used) and used[-1] < 1 << 16 else "<u4"
             docs = [d for own, _ in held for d in own.to_pylist()]
             return pa.record_batch({
                 "part": pa.array([part]), "number": pa.array([number]), "n": pa.array([len(ids)]),
                 "doc_ids": pa.array([docs], pa.list_(held[0][0].type)), "lengths": pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())),
                 "wide": pa.array([narrow == "<u4"]), "ids": pa.array([ids.astype(narrow).tobytes()], pa.binary()),
-                "used": pa.array([used.astype(np.int64)], pa.list_(pa.int64())), "times": pa.array([times], pa.list_(pa.int64()))})
+                "used": pa.array([used], pa.list_(pa.int64())), "times": pa.array([times], pa.list_(pa.int64()))})
 
         for batch in parts(batches, most=1 << 20):
             found = [t + end for t in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
