@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from folio.llm.texts import parts, stored
 
 START = "▁"  # the vocabulary marks the start of a word by this
+LOG_10 = math.log(10)
 END = ""  # stands for the end of a text among the words
 
 
@@ -75,8 +76,8 @@ def piece_counts(words: DataFrame, model: bytes) -> dict[int, float]:
 class Lattice:
     """Log10 probabilities of words over all their segmentations.
 
-    ``prefixes`` holds every piece with its score and every start of one with None, so
-    the search for pieces stops as soon as none can follow. Characters outside the
+    ``endings`` holds every piece with its score and every end of one with None, so the
+    search for pieces stops as soon as none can begin further left. Characters outside the
     vocabulary are spelled in bytes.
     """
 
@@ -85,48 +86,50 @@ class Lattice:
         size = pieces.vocab_size()
         total = math.log(sum(counts.values()) + ends + smoothing * (size + 1))
         self.end = math.log(ends + smoothing) - total
-        self.prefixes: dict[str, float | None] = {}
+        self.endings: dict[str, float | None] = {}
         self.bytes = [0.0] * 256
         for i in range(size):
             score, piece = math.log(counts.get(i, 0.0) + smoothing) - total, pieces.id_to_piece(i)
             if pieces.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = score
             elif not (pieces.is_control(i) or pieces.is_unknown(i) or START in piece[1:]):
-                self.prefixes[piece] = score
+                self.endings[piece] = score
                 for k in range(1, len(piece)):
-                    self.prefixes.setdefault(piece[:k], None)
-
-    def score(self, word: str) -> float:
-        """Forward recursion in log space; the end of a text has a score of its own."""
-        if word == END:
-            return self.end / math.log(10)
-        text, prefixes = START + word, self.prefixes
-        arrived: list[list[float]] = [[] for _ in range(len(text) + 1)]
-        arrived[0].append(0.0)
-        for i in range(len(text)):
-            ways = arrived[i]
-            if len(ways) == 1:
-                here = ways[0]
-            elif ways:
-                best = max(ways)
-                here = best + math.log(sum([math.exp(w - best) for w in ways]))
-            else:
+                    self.endings.setdefault(piece[k:], None)
+
+    def scores(self, words: Iterable[str]) -> Iterator[float]:
+        """Forward recursion in log space; the end of a text has a score of its own.
+
+        What a word shares with the start of the one before it is not computed again, so
+        sorted words take least time."""
+        endings, exp, log = self.endings, math.exp, math.log
+        before, reached = "", [0.0]  # log probabilities of all starts of the word
+        for word in words:
+            if word == END:
+                yield self.end / LOG_10
                 continue
-            arrived[i] = ways[:0]
-            alone = True
-            for j in range(i + 1, len(text) + 1):
-                piece = text[i:j]
-                if piece not in prefixes:
-                    break
-                score = prefixes[piece]
-                if score is not None:
-                    arrived[j].append(here + score)
-                    alone &= j > i + 1
-            if alone:  # not a piece by itself
-                arrived[i + 1].append(here + sum(self.bytes[b] for b in text[i].encode()))
-        ways = arrived[-1]
-        best = max(ways)
-        return (best + math.log(sum([math.exp(w - best) for w in ways]))) / math.log(10)
+            text = START + word
+            same = next((i for i, (a, b) in enumerate(zip(before, text)) if a != b), min(len(before), len(text)))
+            del reached[same + 1:]
+            for j in range(same + 1, len(text) + 1):
+                i = j - 1
+                last = text[i]
+                score = endings.get(last)
+                if score is None:  # not a piece by itself
+                    score = sum([self.bytes[b] for b in last.encode()])
+                best = reached[i] + score
+                ways = [best]
+                while i and (piece := text[i - 1:j]) in endings:
+                    i -= 1
+                    score = endings[piece]
+                    if score is not None:
+                        way = reached[i] + score
+                        ways.append(way)
+                        if way > best:
+                            best = way
+                reached.append(best + log(sum([exp(w - best) for w in ways])) if len(ways) > 1 else best)
+            before = text
+            yield reached[-1] / LOG_10
 
 
 def scores(docs: DataFrame, model_path: str, training: Column, frequent: int = 100_000) -> DataFrame:
@@ -153,7 +156,7 @@ def scores(docs: DataFrame, model_path: str, training: Column, frequent: int = 1
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*shared.value)
         for batch in batches:
-            found = pa.array(map(lattice.score, batch.column("word").to_pylist()), pa.float64())
+            found = pa.array(lattice.scores(batch.column("word").to_pylist()), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=["word", "n", "c", "lp"])
 
     # A training word is a piece of its own as well, by its count less a discount that goes
@@ -162,7 +165,8 @@ def scores(docs: DataFrame, model_path: str, training: Column, frequent: int = 1
     whole, spelled = F.greatest(F.col("c") - discount, F.lit(0.0)) / max(n, 1), F.pow(F.lit(10.0), "lp") * (discount * v / n if n else 1.0)
     # Far below the smallest double, a spelled word keeps its logarithm.
     lp = F.when(whole > 0, F.log10(whole + spelled)).otherwise(F.col("lp") + math.log10(discount * v / n if n else 1.0))
-    weighed = counts.mapInArrow(weigh, "word string, n long, c long, lp double").withColumn("lp", lp)
+    in_order = counts.repartitionByRange("word").sortWithinPartitions("word")
+    weighed = in_order.mapInArrow(weigh, "word string, n long, c long, lp double").withColumn("lp", lp)
     table = stored(weighed.select("word", "n", "lp", (F.col("c") > 0).cast("int").alias("known"), F.log10(F.col("c") + 1).alias("base")), "word-scores")
     common = table.where(F.col("n") * frequent >= (seen["n"] or 0)).select("word", "lp", "known", "base").collect()
     near = spark.sparkContext.broadcast({r["word"].encode(): (r["lp"], r["known"], r["base"]) for r in common})

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from folio.llm import contamination, fingerprints, language, lines, mixing, scoring, sharding, substrings, token_archive, token_counts
+from folio.llm import contamination, fingerprints, language, lines, mixing, scoring, sharding, substrings, token_archive, token_counts, tokens
 from folio.llm.components import connected
 from folio.session import scratch_path
 
@@ -219,6 +219,21 @@ def test_token_counts_across_blocks(spark, tmp_path):
     assert [r["start"] for r in found] == np.cumsum([0, *lengths]).tolist() and found[-1]["number"] is None
 
 
+def test_encoder_gives_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encoder, tokenizer = tokens.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(3)
+    # Made-up strings: all orders of words, marks and white space.
+    units = [" ", "  ", "\n", "\t", "\r\n", "\u3000", "\x1c", "a", "the", "'s", "'t", "A", "é", "ß", "中", "🙂", "\u0301", "1", "²", ".", "!", "<|endoftext|>"]
+    made = ["".join(draw.choices(units, k=draw.randrange(12))) for _ in range(5000)]
+    for at in range(0, len(made), 500):
+        part = made[at:at + 500]
+        wanted = tokenizer.encode_batch(part, add_special_tokens=False)
+        assert encoder.encode(part) == [np.array(w.ids, "<u4").tobytes() for w in wanted]
+
+
 def test_lattice_sums_over_all_segmentations(corpus, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
@@ -227,12 +242,12 @@ def test_lattice_sums_over_all_segmentations(corpus, nothing):
     def ways(text):
         if not text:
             return 1.0
-        scores = {n: lattice.prefixes.get(text[:n]) for n in range(1, len(text) + 1)}
+        scores = {n: lattice.endings.get(text[:n]) for n in range(1, len(text) + 1)}
         total = sum(np.exp(s) * ways(text[n:]) for n, s in scores.items() if s is not None)
         return total + (np.exp(sum(lattice.bytes[b] for b in text[0].encode())) * ways(text[1:]) if scores[1] is None else 0)
 
-    for word in ("green", "été", "x", "☃a"):
-        assert lattice.score(word) == pytest.approx(np.log10(ways(scoring.START + word)))
+    words = ("green", "greens", "green", "gr", "x", "été", "étés", "☃a", "☃b")  # some begin alike
+    assert list(lattice.scores(words)) == pytest.approx([np.log10(ways(scoring.START + w)) for w in words])
     rows, docs, _ = corpus
     found = {r["doc_id"]: r for r in scoring.scores(docs, path, F.col("doc_id") % 7 != 2, frequent=5).collect()}
     words = {k: [*brute.SPACED.findall(brute.lowered(t)), None] for k, t in texts(rows)}
