@@ -183,6 +183,19 @@ def test_quality_measures_and_boilerplate(spark, corpus, nothing):
     assert lines.quality(nothing).count() == 0
 
 
+def test_boilerplate_is_counted_by_documents(spark):
+    # Made-up pages of one host: the same menu, a line without letters, and one own line.
+    menu = "\n".join(f"menu entry {chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(40))
+    own = lambda i: "own " + " ".join(chr(97 + int(c)) * 3 for c in f"{i:03}")
+    for rule in ("", "---\n"):
+        pages = spark.createDataFrame([(i, f"{menu}\n{rule}{own(i)}", "host") for i in range(60)], "doc_id long, text string, source string")
+        left = {r["n_left"] for r in lines.quality(pages).collect()}
+        assert left == {4 + bool(rule)}
+    # Pages that differ in a number only are different documents.
+    pages = spark.createDataFrame([(i, f"{menu}\n{i}", "host") for i in range(21)], "doc_id long, text string, source string")
+    assert {r["n_left"] for r in lines.quality(pages).collect()} == {1}
+
+
 def test_archive_gives_all_ids_back(spark, corpus, nothing):
     rows, docs, _ = corpus
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
