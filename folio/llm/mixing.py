@@ -4,12 +4,15 @@ Every document has a fixed place between 0 and 2^32 given by a hash of its id. A
 source that should give ``target`` words takes each document ``target // size`` times
 and once more below a threshold. The threshold comes from a histogram of words by
 source and hash bucket; only the bucket in which the budget ends is looked at more
-closely. Choosing documents is then a plain filter: nothing is sorted, and the same
+closely. If it ends in a long document, further thresholds for shorter ones fill the
+gap. Choosing documents is then a plain filter: nothing is sorted, and the same
 corpus always gives the same mix.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,15 +58,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: floa
                     F.least("cap", F.coalesce(F.col("first") * F.col("w"), F.col("cap"))).alias("target")))
 
 
-def thresholds(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: float = 1.5,
-               most: float = 2.0) -> DataFrame:
-    """One row per source: ``key, source_size, target, base`` and what is taken once more:
-    documents below ``(cut, cut_id)``, and those in ``added``."""
-    sizes = stored(docs.select("doc_id", source_key().alias("key"), word_count(F.col("text")).alias("__size"),
-                               place("doc_id").alias("at")), "mix-sizes")
-    state = source_targets(sizes, weights, total_share, most).withColumn(
-        "base", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
-    state = state.withColumn("left", F.col("target") - F.col("base") * F.col("source_size")).withColumn("cut", F.lit(0).cast("long"))
+def budget_end(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Where the budget of each source ends among ``sizes``: ``key, left, cut, cut_id``.
+
+    ``budgets`` has ``key, left``. Documents below ``(cut, cut_id)`` fit and that one does
+    not; ``left`` is what they leave of the budget. If all fit, ``cut`` is 2^32."""
+    state = budgets.select("key", "left", F.lit(0).cast("long").alias("cut"))
     # Two nested histograms: of all documents, then of those in the bucket where the budget ends.
     for shift in (HALF, 0):
         known = stored(state, "mix-state")
@@ -76,28 +76,44 @@ def thresholds(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_shar
                 .groupBy("key").agg(F.min(F.struct("bucket", (F.col("upto") - F.col("n")).alias("before"))).alias("end")))
         # No bucket is left over if the rest of the source is taken whole.
         state = known.join(ends, "key", "left").select(
-            *[c for c in known.columns if c not in ("left", "cut")],
-            (F.col("left") - F.coalesce("end.before", F.lit(0))).alias("left"),
+            "key", (F.col("left") - F.coalesce("end.before", F.lit(0))).alias("left"),
             F.coalesce(F.shiftleft("end.bucket", shift), F.lit(1 << 32)).alias("cut"))
     known = stored(state, "mix-state")
     # Documents that share one of 2^32 places: a few at most, cut by id.
-    last = sizes.join(known.select("key", "cut", "left"), "key")
-    tied = Window.partitionBy("key").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, 0)
-    ids = (last.where("at = cut").withColumn("upto", F.sum("__size").over(tied)).where(F.col("upto") > F.col("left"))
-           .groupBy("key").agg(F.min(F.struct(F.col("doc_id").alias("id"), (F.col("upto") - F.col("__size")).alias("before"))).alias("end")))
-    known = known.join(ids, "key", "left").select(
-        *[c for c in known.columns if c != "left"], (F.col("left") - F.coalesce("end.before", F.lit(0))).alias("left"),
-        F.col("end.id").alias("cut_id"), F.array().cast(f"array<{dict(docs.dtypes)['doc_id']}>").alias("added"))
-    # The budget can end in a very long document. Up to three shorter ones fill the gap it leaves.
-    for _ in range(3):
-        known = stored(known, "mix-state")
-        fits = (sizes.join(known, "key").where(~taken_again() & (F.col("__size") > 0) & (F.col("__size") <= F.col("left")))
-                .groupBy("key").agg(F.max(F.struct("__size", "at", "doc_id")).alias("fit")))
-        known = known.join(fits, "key", "left").select(
-            *[c for c in known.columns if c not in ("left", "added")],
-            (F.col("left") - F.coalesce("fit.__size", F.lit(0))).alias("left"),
-            F.when(F.col("fit").isNull(), F.col("added")).otherwise(F.concat("added", F.array("fit.doc_id"))).alias("added"))
-    return stored(known.drop("left"), "mix-thresholds")
+    last = (sizes.join(known, "key").where("at = cut").groupBy("key", "left", "doc_id").agg(F.sum("__size").alias("n"))
+            .withColumn("upto", F.sum("n").over(Window.partitionBy("key").orderBy("doc_id"))))
+    ids = (last.where(F.col("upto") > F.col("left")).groupBy("key")
+           .agg(F.min(F.struct(F.col("doc_id").alias("id"), (F.col("upto") - F.col("n")).alias("before"))).alias("end")))
+    return known.join(ids, "key", "left").select(
+        "key", (F.col("left") - F.coalesce("end.before", F.lit(0))).alias("left"), "cut", F.col("end.id").alias("cut_id"))
+
+
+def thresholds(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: float = 1.5,
+               most: float = 2.0) -> DataFrame:
+    """One row per source: ``key, source_size, target, base`` and what is taken once more:
+    documents below ``(cut, cut_id)``, and those that one of ``fills`` takes."""
+    sizes = stored(docs.select("doc_id", source_key().alias("key"), word_count(F.col("text")).alias("__size"),
+                               place("doc_id").alias("at")), "mix-sizes")
+    state = stored(source_targets(sizes, weights, total_share, most).withColumn(
+        "base", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")), "mix-targets")
+    first = stored(budget_end(sizes, state.select("key", (F.col("target") - F.col("base") * F.col("source_size")).alias("left"))), "mix-cuts")
+    # The budget ends in a document that is too long for the rest of it. Shorter ones beyond
+    # fill the gap, up to the next that is too long, until none fits.
+    fills, last = [], first
+    while True:
+        gaps = last.where(f"left >= 1 and cut < {1 << 32}").select(
+            "key", F.col("left").alias("most"), F.col("cut").alias("since"), F.col("cut_id").alias("since_id"))
+        if gaps.isEmpty():
+            break
+        beyond = (F.col("at") > F.col("since")) | ((F.col("at") == F.col("since")) & (F.col("doc_id") > F.col("since_id")))
+        rest = sizes.join(gaps, "key").where(beyond & F.col("__size").between(1, F.col("most"))).select(sizes.columns)
+        last = stored(budget_end(rest, gaps.select("key", F.col("most").alias("left"))).join(gaps, "key"), "mix-fills")
+        fills.append(last)
+    cuts = first.select("key", "cut", "cut_id")
+    if not fills:
+        fills = [first.where("false").selectExpr("*", "left as most", "cut as since", "cut_id as since_id")]
+    parts = reduce(DataFrame.unionByName, fills).groupBy("key").agg(F.collect_list(F.struct("most", "since", "since_id", "cut", "cut_id")).alias("fills"))
+    return stored(state.join(cuts, "key").join(parts, "key", "left"), "mix-thresholds")
 
 
 def source_key() -> Column:
@@ -105,10 +121,15 @@ def source_key() -> Column:
     return F.struct(F.col("source").isNull().alias("missing"), F.coalesce("source", F.lit("")).alias("name"))
 
 
+def before(cut: Column, cut_id: Column) -> Column:
+    return (F.col("at") < cut) | ((F.col("at") == cut) & F.coalesce(F.col("doc_id") < cut_id, F.lit(False)))
+
+
 def taken_again() -> Column:
     """Whether a document of a joined row is taken once more than ``base`` times."""
-    below = (F.col("at") < F.col("cut")) | ((F.col("at") == F.col("cut")) & F.coalesce(F.col("doc_id") < F.col("cut_id"), F.lit(False)))
-    return below | F.array_contains("added", F.col("doc_id"))
+    fill = F.exists("fills", lambda f: F.col("size").between(1, f.most) & before(f.cut, f.cut_id)
+                    & ((F.col("at") > f.since) | ((F.col("at") == f.since) & (F.col("doc_id") > f.since_id))))
+    return before(F.col("cut"), F.col("cut_id")) | F.coalesce(fill, F.lit(False))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: float = 1.5,
@@ -118,7 +139,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: floa
 
     ``copies`` says how often the mix takes the document and ``taken`` how many words
     that gives. Documents without words, also those with a null text, count as size 0
-    and are taken by the same thresholds. Rows that repeat a ``doc_id`` are taken alike.
+    and are taken by the same thresholds. Repeated rows are taken alike. A source misses its
+    target by less than any document that could still be taken.
     A column called ``mix`` is replaced.
     """
     cuts = thresholds(docs, weights, total_share, most)
@@ -126,7 +148,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: floa
     # Names from docs stay inside a struct, so they cannot clash with those of the thresholds.
     keyed = docs.select(F.struct(*columns).alias("row"), "doc_id", source_key().alias("key"), place("doc_id").alias("at"))
     copies = F.col("base") + taken_again().cast("int")
-    joined = keyed.join(cuts, "key").withColumn("copies", copies).withColumn("size", word_count(F.col("row.text")))
+    joined = keyed.withColumn("size", word_count(F.col("row.text"))).join(cuts, "key").withColumn("copies", copies)
     return joined.select(*[F.col("row")[c].alias(c) for c in columns],
                          F.struct("size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies").alias("mix"))
 

@@ -148,6 +148,16 @@ def test_mixture_meets_its_targets(corpus, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mixture_fills_the_gap_of_a_long_document(spark):
+    # One made-up source; its budget ends in the long document for most of the ids.
+    for long in (7, 19):
+        sizes = {i: 1000 if i == long else 10 + i % 3 for i in range(120)}
+        docs = spark.createDataFrame([(i, "w " * n, "own") for i, n in sizes.items()], "doc_id long, text string, source string")
+        found = mixing.mix(docs, total_share=0.5).select("doc_id", "mix.*").collect()
+        gap = found[0]["target"] - sum(r["taken"] for r in found)
+        assert 0 <= gap < min(r["size"] for r in found if not r["copies"])
+
+
 def test_shards_are_even_and_gapless(corpus, nothing):
     rows, docs, _ = corpus
     doubled = docs.union(docs)  # every row twice
