@@ -201,22 +201,17 @@ def repeated(texts: list[bytes], docs: np.ndarray, since: np.ndarray) -> tuple[n
 
 def compare(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Runs of repeated bytes ``doc_id, since, upto`` in the stretches ``wanted`` (``doc_id,
-    since, number, anchor, hot``), whose texts come from ``docs``."""
+    since, number, anchor``), whose texts come from ``docs``."""
     kind = dict(docs.dtypes)["doc_id"]
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("since", "number", "anchor", "hot")).alias("wanted"))
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("since", "number", "anchor")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, most=1 << 20):
             rows = []
             for doc, text, some in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted"), strict=True):
                 raw, some = text.as_buffer().to_pybytes(), some.values.flatten()
-                for since, number, anchor, hot in zip(*(c.to_pylist() for c in some), strict=True):
-                    if hot:
-                        # Passages around a very common anchor are dealt out one by one.
-                        rows += [(int.from_bytes(hashlib.blake2b(raw[i:i + LENGTH], digest_size=8).digest(), "little", signed=True), doc, i, raw[i:i + LENGTH])
-                                 for i in range(since, since + number)]
-                    else:
-                        rows.append((anchor, doc, since, raw[since:since + number - 1 + LENGTH]))
+                rows += [(anchor, doc, since, raw[since:since + number - 1 + LENGTH])
+                         for since, number, anchor in zip(*(c.to_pylist() for c in some), strict=True)]
             if rows:
                 anchors, ids, since, texts = zip(*rows, strict=True)
                 yield pa.record_batch({"anchor": pa.array(anchors, pa.int64()), "doc_id": pa.array(ids, batch.column("doc_id").type),
@@ -257,6 +252,31 @@ def compare(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return pieces.mapInArrow(transform, f"doc_id {kind}, since long, upto long")
 
 
+def compare_singly(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The same as ``compare`` for stretches around very common anchors. Each passage is
+    known by a digest of 128 bits, and only the first place of each digest is gathered, so
+    no task holds all copies of a passage."""
+    kind = dict(docs.dtypes)["doc_id"]
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("since", "number")).alias("wanted"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, most=1 << 20):
+            for at, (text, some) in enumerate(zip(batch.column("text"), batch.column("wanted"), strict=True)):
+                raw, some = text.as_buffer().to_pybytes(), some.values.flatten()
+                places = np.concatenate([np.arange(a, a + n) for a, n in zip(*(c.to_pylist() for c in some), strict=True)])
+                for k in range(0, len(places), CHUNK):
+                    since = places[k:k + CHUNK]
+                    found = [hashlib.blake2b(raw[i:i + LENGTH], digest_size=16).digest() for i in since.tolist()]
+                    yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(np.full(len(since), at))),
+                                           "since": pa.array(since, pa.int64()), "passage": pa.array(found, pa.binary())})
+
+    passages = stored(docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(digests, f"doc_id {kind}, since long, passage binary"), "passages")
+    first = stored(passages.groupBy("passage").agg(F.min(F.struct("doc_id", "since")).alias("first"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("passage", "first"), "first-passages")
+    later = passages.join(first, "passage").where(F.struct("doc_id", "since") != F.col("first"))
+    return later.select("doc_id", "since", (F.col("since") + LENGTH).alias("upto"))
+
+
 def without_repeats(docs: DataFrame, hot: int = 20_000) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, the remaining text ``kept`` (binary, as a cut may
     part a character), ``n_bytes, n_removed`` and ``n_spans``, the number of removed runs.
@@ -264,7 +284,7 @@ def without_repeats(docs: DataFrame, hot: int = 20_000) -> DataFrame:
     A byte goes if it lies in a passage of 100 bytes that also starts earlier: in a smaller
     ``doc_id``, or before it in the same text. All passages are judged on the given texts.
     Null texts are empty and texts below 100 bytes stay whole. ``doc_id`` must be unique.
-    Anchors of more than ``hot`` stretches are split further.
+    Passages around anchors of more than ``hot`` stretches are compared one by one.
     """
     dealt = deal(docs)
     same = Window.partitionBy("anchor", "digest").orderBy("doc_id", "since")
@@ -275,7 +295,11 @@ def without_repeats(docs: DataFrame, hot: int = 20_000) -> DataFrame:
               .where("later or differ or state = 1").select("doc_id", "since", "number", "anchor", "later", "hot"))
     judged = stored(judged, "stretches")
     settled = judged.where("later").select("doc_id", "since", (F.col("since") + F.col("number") - 1 + LENGTH).alias("upto"))
-    runs = settled.unionByName(compare(judged.where("not later"), docs)).groupBy("doc_id").agg(F.collect_list(F.struct("since", "upto")).alias("runs"))
+    found = settled.unionByName(compare(judged.where("not later and not hot"), docs))
+    common = judged.where("not later and hot")
+    if not common.isEmpty():
+        found = found.unionByName(compare_singly(common, docs))
+    runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("since", "upto")).alias("runs"))
     joined = docs.select("doc_id", "text").join(runs, "doc_id", "left")
     kind = dict(docs.dtypes)["doc_id"]
 

@@ -53,6 +53,23 @@ def test_repeated_passages(corpus, nothing):
     assert substrings.without_repeats(nothing).count() == 0
 
 
+def test_copies_of_a_common_passage_are_not_gathered(spark, monkeypatch):
+    # Made-up texts: one shared passage, with different words around it.
+    rng = random.Random(5)
+    around = lambda: " ".join(rng.choice("stone house green water bridge".split()) + str(rng.random()) for _ in range(8))
+    rows = [(i, f"{around()} {'every copy of this notice is the same ' * 2}and it ends only here, after a while, at last {around()}") for i in range(60)]
+    compare, most = substrings.compare, []
+
+    def watched(wanted, docs):
+        most.append(wanted.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0)
+        return compare(wanted, docs)
+
+    monkeypatch.setattr(substrings, "compare", watched)
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), hot=20).withColumn("rest", F.sha2("kept", 256)).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["rest"]) for r in found} == brute.cut_repeats(rows)
+    assert sum(r["n_removed"] > 0 for r in found) == 59 and max(most) <= 20
+
+
 def test_common_prefixes_are_those_of_sorted_suffixes():
     rng = np.random.default_rng(1)
     text = np.concatenate([rng.integers(1, 3, 300), [0]]).astype(np.uint16)
