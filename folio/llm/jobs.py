@@ -4,11 +4,13 @@ with the settings used in production."""
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import contamination, fingerprints, language, lines, mixing, scoring, sharding, substrings, token_archive
+from folio.llm import (contamination, fingerprints, language, lines, mixing, scoring, sharding, substrings, token_archive,
+                       web_archive, whitening)
 from folio.session import scratch_path
 
 
@@ -87,3 +89,22 @@ def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages into web archives and read their records back through the merged index."""
+    folder = scratch_path(spark, "web-archive")
+    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+    web_archive.write_archive(pages, folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return web_archive.read_archive(spark, folder).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, taken as fixed-point numbers."""
+    finite = F.forall("embedding", lambda c: F.abs(c) < float("inf"))
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet").where(finite)
+    fixed = vectors.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("fixed"))
+    white = whitening.whiten(fixed, "vec_id", "fixed", 32)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
