@@ -9,6 +9,7 @@ in order and shows the history of captures of every URL.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote, unquote, urlsplit
@@ -23,6 +24,8 @@ from folio.llm.texts import parts, stored
 BREAK = b"\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 VOLUME = 64 << 20  # bytes
+CHUNK = 16 << 10
+GZIP = 31  # window bits of a gzip member
 SAMPLED = 1_000
 IN_RANGE = 100_000
 SORTED_BY = ["key", "date", "page_id", "path", "offset"]
@@ -53,7 +56,7 @@ def one_line(value: str) -> str:
 
 
 def record(page_id: str, url: str | None, date: str, digest: str, refers_to: str | None, payload: bytes) -> bytes:
-    """A WARC record without its closing line breaks. A revisit ends after the page's headers."""
+    """A WARC record. A revisit ends after the page's headers."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{quote(page_id, safe='')}>",
@@ -62,7 +65,28 @@ def record(page_id: str, url: str | None, date: str, digest: str, refers_to: str
         lines.append(f"WARC-Target-URI: {one_line(url)}")
     if refers_to is not None:
         lines += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: <urn:page:{quote(refers_to, safe='')}>"]
-    return "\r\n".join(lines).encode() + BREAK + block
+    return "\r\n".join(lines).encode() + BREAK + block + BREAK
+
+
+def packed(data: bytes) -> bytes:
+    """A record as a gzip member of its own, by which readers can start at any record. It ends
+    with a zero byte: where its size would end otherwise, an empty member follows."""
+    zipped = zlib.compress(data, 6, GZIP)
+    return zipped if zipped.endswith(b"\0") else zipped + zlib.compress(b"", 6, GZIP)
+
+
+def unpacked(data: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Each gzip member in ``data``: where it starts and ends, and what it holds."""
+    at = 0
+    while at < len(data):
+        start, member, held = at, zlib.decompressobj(GZIP), []
+        while not member.eof:
+            if at >= len(data):
+                raise ValueError(f"record cut short at {start}")
+            held.append(member.decompress(data[at:at + CHUNK]))
+            at += CHUNK
+        at = min(at, len(data)) - len(member.unused_data)
+        yield start, at, b"".join(held)
 
 
 def first_copies(pages: DataFrame, least: int) -> DataFrame:
@@ -97,34 +121,32 @@ def write_archive(pages: DataFrame, folder: str, date: str, least: int = 100) ->
             columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "date", "digest", "refers_to", "payload")]
             records, volumes = [], []
             for page_id, *row in zip(*columns, strict=True):
-                records.append(record(page_id or "", *row))
+                records.append(packed(record(page_id or "", *row))[:-1])
                 volumes.append(written // VOLUME)
                 written += len(records[-1])
             yield pa.record_batch({"volume": pa.array(volumes, pa.int64()), "record": pa.array(records, pa.binary())})
 
     records = rows.select(*texts, "payload").mapInArrow(run, "volume long, record binary")
-    # Spark writes a text's bytes as they are, and each record ends with two line breaks.
-    (records.select("volume", F.col("record").cast("string")).write.partitionBy("volume")
-     .option("lineSep", BREAK.decode()).text(folder))
+    # Spark writes a text's bytes as they are, and the zero byte that each record ends with.
+    records.select("volume", F.col("record").cast("string")).write.partitionBy("volume").option("lineSep", "\0").text(folder)
 
 
 def captures(path: str, data: bytes) -> Iterator[tuple]:
     """The records of one file, in the order of ``CAPTURE``. A payload that doesn't match its
     digest is an error."""
-    at, size = 0, len(data)
-    while at < size:
-        body = data.index(BREAK, at) + len(BREAK)
-        header = dict(line.split(": ", 1) for line in data[at:body].decode().strip().split("\r\n")[1:])
-        end = body + int(header["Content-Length"])
-        page = data.index(BREAK, body) + len(BREAK)
-        length = int(data[body:page].rsplit(b"Content-Length: ", 1)[1])
+    for at, following, record in unpacked(memoryview(data)):
+        if not record:  # an empty member
+            continue
+        body = record.index(BREAK) + len(BREAK)
+        header = dict(line.split(": ", 1) for line in record[:body].decode().strip().split("\r\n")[1:])
+        page = record.index(BREAK, body) + len(BREAK)
+        length = int(record[body:page].rsplit(b"Content-Length: ", 1)[1])
         digest = header["WARC-Payload-Digest"].removeprefix("sha256:")
         name = lambda field: unquote(header[field][len("<urn:page:"):-1]) if field in header else None
         kind, url = header["WARC-Type"], header.get("WARC-Target-URI")
-        if kind == "response" and (end - page != length or hashlib.sha256(memoryview(data)[page:end]).hexdigest() != digest):
+        if kind == "response" and hashlib.sha256(memoryview(record)[page:page + length]).hexdigest() != digest:
             raise ValueError(f"damaged record at {at} of {path}")
-        yield (url_key(url), header["WARC-Date"], name("WARC-Record-ID"), path, at, end - at, url, kind, name("WARC-Refers-To"), digest, length)
-        at = end + len(BREAK)
+        yield (url_key(url), header["WARC-Date"], name("WARC-Record-ID"), path, at, following - at, url, kind, name("WARC-Refers-To"), digest, length)
 
 
 def entries(found: list[list[tuple]]) -> pa.Array:
@@ -219,5 +241,13 @@ def payloads(spark: SparkSession, folder: str, captured: DataFrame) -> DataFrame
     """``captured`` (rows of the index of ``folder``) with the ``payload`` of each response, cut out
     of its file by its place. Revisits are left out: their payload is that of ``refers_to``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "content")
-    cut = F.expr("substring(content, cast(offset + length - payload_bytes + 1 as int), cast(payload_bytes as int))")
-    return captured.where("type = 'response'").join(files, "path").select(*captured.columns, cut.alias("payload"))
+    found = captured.where("type = 'response'").join(files, "path")
+    kept = found.select(*captured.columns, F.expr("substring(content, cast(offset + 1 as int), cast(length as int))").alias("payload"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [zlib.decompress(raw, GZIP)[:-len(BREAK)][-n:] if n else b"" for raw, n in
+                     zip(batch.column("payload").to_pylist(), batch.column("payload_bytes").to_pylist(), strict=True)]
+            yield batch.set_column(batch.schema.get_field_index("payload"), "payload", pa.array(pages, pa.binary()))
+
+    return kept.mapInArrow(run, kept.schema)

@@ -1,5 +1,6 @@
 """Web archives: exact round trips of made-up pages, and the order of the merged index."""
 
+import gzip
 import hashlib
 import random
 
@@ -24,7 +25,7 @@ def made_up_pages():
 def archive(spark, tmp_path_factory):
     rows = made_up_pages()
     folder = str(tmp_path_factory.mktemp("web") / "archive")
-    before, web_archive.VOLUME = web_archive.VOLUME, 10_000  # several files for each task
+    before, web_archive.VOLUME = web_archive.VOLUME, 2_000  # several files for each task
     web_archive.write_archive(spark.createDataFrame(rows, SCHEMA).repartition(4), folder, "date")
     web_archive.VOLUME = before
     return rows, folder
@@ -57,11 +58,18 @@ def test_merged_index_is_in_order(spark, archive):
 def test_damaged_records_and_no_pages(spark, tmp_path):
     damaged = web_archive.record("1", None, "2024-01-01T00:00:00Z", hashlib.sha256(b"page").hexdigest(), None, b"pagf")
     with pytest.raises(ValueError, match="damaged"):
-        list(web_archive.captures("file", damaged + web_archive.BREAK))
+        list(web_archive.captures("file", web_archive.packed(damaged)))
     web_archive.write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"), "2024-01-01T00:00:00Z")
     assert web_archive.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_members_end_with_a_zero_byte():
+    for data in (b"a record", bytes(17 << 20)):
+        both = web_archive.packed(data) + web_archive.packed(b"next")
+        assert both.endswith(b"\0") and [m for *_, m in web_archive.unpacked(memoryview(both)) if m] == [data, b"next"]
+        assert gzip.decompress(both) == data + b"next"
+
+
 def test_merge_of_sorted_lists():
     rng = random.Random(1)
     for size in range(9):
