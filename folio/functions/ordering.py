@@ -102,20 +102,21 @@ def running_count(df: DataFrame, key: str, order: str, flag: Column, name: str,
     return running_sum(df, key, order, F.when(flag, 1).otherwise(0), name, False, block)
 
 
-def running_last(df: DataFrame, key: str, order: str, value: Column, name: str,
-                 block: int = 1 << 20) -> DataFrame:
-    """Add ``name``: the latest non-null ``value`` among rows of the same ``key`` up to and
-    including this one (by ``order``), computed block-wise like ``running_count``."""
+def running_last(df: DataFrame, keys: list[str] | str, order: str, value: Column, name: str,
+                 block: int = 1 << 20, inclusive: bool = True) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` among earlier rows of the same ``keys`` (by
+    ``order``; with ``inclusive`` also this row), computed block-wise like ``running_count``."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     cut = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).withColumn("__val", value)
-    per_block = (cut.where(F.col("__val").isNotNull()).groupBy(key, "__blk")
+    per_block = (cut.where(F.col("__val").isNotNull()).groupBy(*keys, "__blk")
                  .agg(F.max_by("__val", F.col(order)).alias("__last")))
-    before = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(key, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     counted = cut.withColumn("__in", F.last("__val", ignorenulls=True).over(inside))
     # Blocks without any value still need the carry from earlier blocks.
-    blocks = cut.select(key, "__blk").distinct()
-    all_blocks = blocks.join(per_block.select(key, "__blk", "__last"), [key, "__blk"], "left")
-    carry_all = all_blocks.select(key, "__blk", F.last("__last", ignorenulls=True).over(before).alias("__carry"))
-    return (counted.join(carry_all, [key, "__blk"], "left")
+    blocks = cut.select(*keys, "__blk").distinct()
+    all_blocks = blocks.join(per_block.select(*keys, "__blk", "__last"), [*keys, "__blk"], "left")
+    carry_all = all_blocks.select(*keys, "__blk", F.last("__last", ignorenulls=True).over(before).alias("__carry"))
+    return (counted.join(carry_all, [*keys, "__blk"], "left")
             .withColumn(name, F.coalesce("__in", "__carry"))
             .drop("__blk", "__val", "__in", "__carry"))

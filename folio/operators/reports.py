@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.lines import distinct_lines, net_amount, sold_lines
-from folio.functions.ordering import ranked, stable_hash_order, with_position
+from folio.functions.ordering import ranked, running_last, running_sum, stable_hash_order, with_position
 from folio.schemas import WIDE_MONEY
+from folio.session import materialize
 from folio.sources.files import utc_day
 
 
@@ -299,3 +300,23 @@ def stock_flow_by_month(costs: DataFrame, lines: DataFrame, orders: DataFrame) -
     closing = F.sum(change).over(Window.partitionBy("product_id").orderBy("month")).cast("long")
     return (flow.withColumn("closing", closing).withColumn("opening", F.col("closing") - change)
             .select(*key, "opening", "received", "spent", "sold", "closing"))
+
+
+def price_history(lines: DataFrame) -> DataFrame:
+    """The price periods of every product, from the prices that its order lines recorded.
+
+    A period is a run of lines, in order of time and id, with the same price and discount; it
+    ends where the next one starts. Lines are numbered once over the whole table and compared
+    with the one before them block by block, so a best-selling title is spread over tasks.
+    """
+    sold = with_position(sold_lines(lines, "created_at", "price", "discount", "quantity"), [F.col("created_at"), F.col("id")], "place")
+    terms = F.struct("price", "discount")
+    sold = running_last(sold, "product_id", "place", terms, "before", inclusive=False)
+    starts = (~F.col("before").eqNullSafe(terms)).cast("int")
+    periods = running_sum(sold, "product_id", "place", starts, "period", inclusive=True).groupBy("product_id", "period").agg(
+        F.first("price").alias("price"), F.first("discount").alias("discount"), F.min("created_at").alias("valid_from"),
+        F.sum(F.col("quantity").cast("long")).alias("units"))
+    periods = materialize(periods)
+    following = periods.select("product_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["product_id", "period"], "left").select(
+        "product_id", "period", "price", "discount", "valid_from", "valid_to", "units")

@@ -19,14 +19,22 @@ def review_submissions(events: DataFrame) -> DataFrame:
         "title", "rating", "content", F.coalesce("published", F.lit(False)).alias("published"))
 
 
+def created_between(reviews: DataFrame, from_date: int | None = None, to_date: int | None = None) -> DataFrame:
+    """Reviews created in a range of epoch seconds, both ends included. Each bound works alone;
+    a lower bound of zero is no bound, as in the shop."""
+    if from_date:
+        reviews = reviews.where(F.col("created_at") >= from_date)
+    return reviews if to_date is None else reviews.where(F.col("created_at") <= to_date)
+
+
 def review_search(reviews: DataFrame, from_date=None, to_date=None, limit: int | None = 20,
                   page: int | None = 1, product_id: str | None = None) -> DataFrame:
     """Admin list: reviews (published or not) created in range, one page by id, with total."""
     matches = reviews
     if product_id is not None:
         matches = matches.where(F.col("product_id") == product_id)
-    if from_date:
-        matches = matches.where(F.col("created_at").between(from_date, to_date))
+    if from_date:  # without a lower bound the shop ignores the upper one
+        matches = created_between(matches, from_date, to_date)
     cut = paginate(matches, [F.col("id").asc()], limit, page)
     total = matches.select(F.count(F.lit(1)).cast("long")).scalar()
     return cut.select("position", "id", "created_at", "title", "rating", "content",
@@ -47,16 +55,41 @@ def review_pages(reviews: DataFrame, limit: int = 20, page: int = 1) -> DataFram
     return ranked.join(totals, "product_id")
 
 
-def product_review_page(reviews: DataFrame, limit: int = 20, page: int = 1) -> DataFrame:
+def rating_page(reviews: DataFrame, products: DataFrame, users: DataFrame, from_date: int | None = None,
+                to_date: int | None = None, limit: int = 20, page: int = 1) -> DataFrame:
+    """The review section of every product page: one page of the reviews in a date range with mean
+    rating and star shares (unpublished ones count), the published ones as ``items``, and
+    paging facts. A product without reviews there has zeros and no items."""
+    chosen = created_between(reviews, from_date, to_date)
+    totals = chosen.groupBy("product_id").agg(F.count(F.lit(1)).alias("total"))
+    names = users.select(F.col("id").alias("user_id"), F.col("nickname").alias("created_by"))
+    item = F.struct("id", "created_at", "title", "rating", "content", "created_by")
+    shown = review_pages(chosen, limit, page).join(names, "user_id", "left").groupBy("product_id").agg(
+        F.avg(F.col("rating").cast("double")).alias("average"), F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col("rating") == star).alias(f"stars_{star}") for star in range(1, 6)],
+        F.sort_array(F.collect_list(F.when(F.col("published"), item))).alias("shown"))  # at most ``limit``
+    none = F.lit(0)
+    total = F.coalesce("total", none)
+    pages = F.ceil(total / F.lit(limit)).cast("long")
+    rate = [x for star in range(1, 6) for x in (F.lit(str(star)), F.coalesce(F.col(f"stars_{star}") / F.col("n"), F.lit(0.0)))]
+    listed = products.select(F.col("id").alias("product_id")).join(totals, "product_id", "left").join(shown, "product_id", "left")
+    return listed.select("product_id", total.alias("total"), pages.alias("pages"), (F.lit(page) < pages).alias("has_next"),
+                         F.coalesce("average", F.lit(0.0)).alias("average_rating"), F.create_map(*rate).alias("list_rate"),
+                         F.coalesce("shown", F.array()).alias("items"))
+
+
+def product_review_page(reviews: DataFrame, limit: int = 20, page: int = 1, from_date: int | None = None,
+                        to_date: int | None = None) -> DataFrame:
     """Visible reviews of page n per product: unpublished rows hidden after the cut."""
-    return review_pages(reviews, limit, page).where("published").select(
+    return review_pages(created_between(reviews, from_date, to_date), limit, page).where("published").select(
         "product_id", "id", "position", "rating", "total")
 
 
 def rating_average(reviews: DataFrame, products: DataFrame, limit: int = 20, page: int = 1,
-                   mode: str = "reference") -> DataFrame:
+                   mode: str = "reference", from_date: int | None = None, to_date: int | None = None) -> DataFrame:
     """Mean rating per product. ``reference``: over the page, unpublished included; 0 when
     none. ``corrected``: over all published reviews; null when none."""
+    reviews = created_between(reviews, from_date, to_date)
     if mode == "reference":
         rows = review_pages(reviews, limit, page)
         default = F.lit(0.0)
@@ -75,9 +108,9 @@ def _star_counts(rows: DataFrame) -> DataFrame:
 
 
 def rating_distribution(reviews: DataFrame, products: DataFrame, limit: int = 20,
-                        page: int = 1) -> DataFrame:
+                        page: int = 1, from_date: int | None = None, to_date: int | None = None) -> DataFrame:
     """Share of each star 1..5 over each product's page of reviews (all five keys always)."""
-    counts = _star_counts(review_pages(reviews, limit, page))
+    counts = _star_counts(review_pages(created_between(reviews, from_date, to_date), limit, page))
     joined = products.select(F.col("id").alias("product_id")).join(counts, "product_id", "left")
 
     def share(star: int):

@@ -14,7 +14,7 @@ no window spans a whole user's log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.ordering import running_last
@@ -109,12 +109,9 @@ def token_status(events: DataFrame) -> DataFrame:
     # knows the last command of the run before its own.
     alls = (commands.where(F.col("action") == "logout_all")
             .select(F.col("user_id").alias("user_identity"), "seq", "except_jti"))
-    w = Window.partitionBy("user_identity").orderBy("seq")
-    alls = (alls.withColumn("__changed", F.coalesce(
-        ~F.lag("except_jti").over(w).eqNullSafe(F.col("except_jti")), F.lit(True)))
-        .withColumn("__prev_seq", F.lag("seq").over(w)))
-    alls = alls.withColumn("__run_prev", F.last(F.when(F.col("__changed"), F.col("__prev_seq")),
-                                                ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    alls = running_last(alls, "user_identity", "seq", F.struct("seq", "except_jti"), "__before", inclusive=False)
+    changed = ~F.col("__before.except_jti").eqNullSafe(F.col("except_jti"))
+    alls = running_last(alls, "user_identity", "seq", F.when(changed, F.col("__before.seq")), "__run_prev")
     cmd_rows = alls.select("user_identity", "seq",
                            F.struct(F.col("seq").alias("m1"), F.col("except_jti").alias("e1"),
                                     F.col("__run_prev").alias("m2")).alias("__cmd"),

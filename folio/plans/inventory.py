@@ -61,6 +61,12 @@ def coupon_refresh_job(spark: SparkSession, tables_dir: str, target: str | None
     return out.select("id", "is_enable_before", F.col("is_enable").alias("is_enable_after"))
 
 
+def coupon_reuse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that use a coupon which their customer had used before."""
+    t = Tables(spark, tables_dir)
+    return orders.coupon_reuse(t.shop_orders, t.coupons)
+
+
 def order_total_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose stored subtotal or line discounts disagree with their lines."""
     t = Tables(spark, tables_dir)
@@ -127,3 +133,11 @@ SELECT o.id, CAST(coalesce(s.sub, 0) AS DECIMAL(38,2)) AS lines_subtotal, o.subt
        coalesce(coalesce(s.sub, 0) = o.subtotal AND coalesce(s.disc, 0) = o.item_discount, false) AS matches
 FROM shop_orders o LEFT JOIN s ON s.order_id = o.id
 """
+
+COUPON_REUSE_SQL = f"""
+WITH k AS (SELECT {_FOLD.format('code')} AS k, min(id) AS id FROM coupons GROUP BY 1),
+u AS (SELECT o.id AS order_id, o.user_id, k.id AS coupon_id, o.discount, ROW_NUMBER() OVER w AS use_number, first(o.id) OVER w AS first_order_id
+      FROM shop_orders o JOIN k ON k.k = {_FOLD.format('o.promo')} WHERE o.promo IS NOT NULL AND o.promo <> 'None'
+      WINDOW w AS (PARTITION BY o.user_id, k.id ORDER BY o.created_at, o.id))
+SELECT order_id, user_id, coupon_id, use_number, first_order_id, discount FROM u WHERE use_number > 1
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import orders
+from folio.operators import carts, orders
 from folio.plans.carts import AS_OF, checkout_tables
 from folio.schemas import WIDE_MONEY
 from folio.session import scratch_path
@@ -59,7 +59,7 @@ def order_run(tables: Tables, store: VersionStore, as_of: int = AS_OF) -> Versio
     new = store.write({
         "shop_orders": common_schema(changed["orders"], stored["shop_orders"]),
         "order_details": common_schema(changed["order_lines"], stored["order_details"]),
-        "carts": changed["carts"], "cart_lines": changed["cart_lines"], "rejects": changed["rejects"]})
+        "carts": carts.repriced(changed["carts"], changed["cart_lines"], tables.coupons), "cart_lines": changed["cart_lines"], "rejects": changed["rejects"]})
     # What follows from the new orders is computed from their written rows.
     report = store.write({"stock_report": stock_report(tables.products, store.read(new, "order_details"))})
     stock = store.read(report, "stock_report").select(F.col("product_id").alias("id"), F.col("stock_after").alias("quantity"))

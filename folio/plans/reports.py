@@ -81,6 +81,11 @@ def random_products_job(spark: SparkSession, tables_dir: str, n: int = 5, seed:
         "id", "title", "price")
 
 
+def price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's sale prices over time, each period with one price and discount."""
+    return reports.price_history(Tables(spark, tables_dir).order_details)
+
+
 # Distinct lines that name a product, shared by the ranking SQL below.
 _LINES_SQL = """
     SELECT DISTINCT id, product_id, quantity, price, discount, created_at
@@ -211,3 +216,12 @@ b AS (SELECT *, SUM(received - sold) OVER (PARTITION BY product_id ORDER BY mont
 SELECT product_id, month, CAST(closing - received + sold AS BIGINT) AS opening, CAST(received AS BIGINT) AS received,
        spent, CAST(sold AS BIGINT) AS sold, CAST(closing AS BIGINT) AS closing FROM b
 """
+
+PRICE_HISTORY_SQL = """
+WITH l AS (SELECT DISTINCT id, product_id, created_at, price, discount, quantity FROM order_details WHERE product_id IS NOT NULL),
+c AS (SELECT *, coalesce((price, discount) = lag((price, discount)) OVER w, false) AS same FROM l WINDOW w AS (PARTITION BY product_id ORDER BY created_at, id)),
+r AS (SELECT *, SUM(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY product_id ORDER BY created_at, id) AS period FROM c),
+p AS (SELECT product_id, CAST(period AS BIGINT) AS period, any_value(price) AS price, any_value(discount) AS discount,
+             min(created_at) AS valid_from, CAST(SUM(quantity) AS BIGINT) AS units FROM r GROUP BY ALL)
+SELECT product_id, period, price, discount, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY period) AS valid_to, units FROM p
+"""

@@ -9,6 +9,7 @@ from folio.sources.files import saved
 from folio.sources.tables import Tables
 
 ADMISSION_AS_OF = 1704067200
+RATED = (1625097600, 1696118399)  # first and last second
 
 
 def _reviews(t: Tables) -> DataFrame:
@@ -25,6 +26,12 @@ def product_review_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.product_review_page(_reviews(Tables(spark, tables_dir)), limit=2, page=1)
 
 
+def product_rating_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 reviews of every product from July 2021 to the end of September 2023, with their ratings."""
+    t = Tables(spark, tables_dir)
+    return reviews.rating_page(_reviews(t), t.products, t.users, *RATED)
+
+
 def rating_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating per product over its first page of reviews, as the shop shows it."""
     t = Tables(spark, tables_dir)
@@ -152,3 +159,18 @@ SELECT p.id AS product_id,
              '4': coalesce(c4 / n, 0.0), '5': coalesce(c5 / n, 0.0)}} AS shares
 FROM products p LEFT JOIN a ON a.product_id = p.id
 """
+
+PRODUCT_RATING_PAGE_SQL = f"""
+WITH r AS (SELECT * FROM ({REVIEWS_SQL}) WHERE created_at BETWEEN {RATED[0]} AND {RATED[1]}),
+o AS (SELECT r.*, u.nickname, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY r.id) AS position,
+             COUNT(*) OVER (PARTITION BY product_id) AS total FROM r LEFT JOIN users u ON u.id = r.user_id),
+a AS (SELECT product_id, any_value(total) AS total, AVG(rating) AS average,
+             {", ".join(f"COUNT(*) FILTER (rating = {star}) / COUNT(*) AS s{star}" for star in range(1, 6))},
+             array_agg({{'id': id, 'created_at': created_at, 'title': title, 'rating': rating, 'content': content, 'created_by': nickname}}
+                       ORDER BY id) FILTER (published) AS items
+      FROM o WHERE position <= 20 GROUP BY 1)
+SELECT p.id AS product_id, coalesce(total, 0) AS total, CAST(ceil(coalesce(total, 0) / 20) AS BIGINT) AS pages,
+       coalesce(total, 0) > 20 AS has_next, coalesce(average, 0.0) AS average_rating,
+       {{{", ".join(f"'{star}': coalesce(s{star}, 0.0)" for star in range(1, 6))}}} AS list_rate, coalesce(items, []) AS items
+FROM products p LEFT JOIN a ON a.product_id = p.id
+"""

@@ -7,6 +7,7 @@ from oracle import assert_same
 CASES = [
     (jobs.review_search_job, jobs.REVIEW_SEARCH_SQL),
     (jobs.product_review_page_job, jobs.PRODUCT_REVIEW_PAGE_SQL),
+    (jobs.product_rating_page_job, jobs.PRODUCT_RATING_PAGE_SQL),
     (jobs.rating_average_job, jobs.RATING_AVERAGE_SQL),
     (jobs.rating_summary_job, jobs.RATING_SUMMARY_SQL),
     (jobs.verified_purchase_job, jobs.VERIFIED_PURCHASE_SQL),
@@ -34,3 +35,18 @@ def test_page_statistics_include_unpublished(spark):
     assert dist["q"] == {str(s): 0.0 for s in range(1, 6)}
     page = reviews.product_review_page(r, 2, 1).collect()
     assert [(x.id, x.position, x.total) for x in page] == [(1, 1, 3)]
+
+
+def test_each_bound_of_a_date_range_works_alone(spark):
+    r = spark.createDataFrame([(i, 100 * i, "u", "p", "t", i, "c", True) for i in range(1, 6)],
+                              "id bigint, created_at bigint, user_id string, product_id string, title string, rating int, content string, published boolean")
+    products = spark.createDataFrame([("p",)], "id string")
+    users = spark.createDataFrame([("u", "Nam")], "id string, nickname string")
+    assert [x.id for x in reviews.review_search(r, 300).orderBy("id").collect()] == [3, 4, 5]
+    for bounds, ratings in (({"from_date": 300}, [3, 4, 5]), ({"to_date": 200}, [1, 2]), ({"from_date": 200, "to_date": 400}, [2, 3, 4])):
+        mean = sum(ratings) / len(ratings)
+        assert reviews.rating_average(r, products, **bounds).first()["avg_rating"] == mean
+        assert reviews.rating_distribution(r, products, **bounds).first()["shares"]["3"] == (3 in ratings) / len(ratings)
+        assert [x.id for x in reviews.product_review_page(r, **bounds).orderBy("id").collect()] == ratings
+        page = reviews.rating_page(r, products, users, limit=2, **bounds).first()
+        assert (page["total"], page["has_next"], [i["created_by"] for i in page["items"]]) == (len(ratings), len(ratings) > 2, ["Nam"] * 2)
