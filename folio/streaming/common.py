@@ -53,6 +53,49 @@ def latest_state(spark: SparkSession, out_dir: str, keys: list[str], schema: Str
     return df.join(newest, keys).where(F.col("batch_id") == F.col("__b")).drop("__b", "batch_id")
 
 
+class RunningState:
+    """What a stream knows about each key, written as changes and merged as it goes on.
+
+    ``write`` is a foreachBatch sink: each batch's rows go to a folder of their own, which a
+    replayed batch replaces. After every ``merge_every`` batches, all changes so far are merged
+    into one table of the state, so reading it costs as much as its keys and the few batches
+    since then, not the whole history. Rows hold the newest values of their ``keys``, or, with
+    ``added``, amounts by which those columns change.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], added: list[str] | None = None, merge_every: int = 20):
+        self.spark, self.folder, self.keys, self.added, self.merge_every = spark, folder.rstrip("/"), keys, added, merge_every
+
+    def _numbers(self, kind: str) -> list[int]:
+        """Batches with a finished folder of ``kind``."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"{self.folder}/{kind}")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        return sorted(int(n) for n in names if n.isdigit() and files.exists(hadoop.Path(f"{self.folder}/{kind}/{n}/_SUCCESS")))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self.added:
+            batch = batch.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.added])
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.folder}/changes/{batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            self.read(batch_id).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.folder}/merged/{batch_id}")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """One row per key: the state after batch ``upto``, by default the latest."""
+        within = lambda kind: [n for n in self._numbers(kind) if upto is None or n <= upto]
+        merged = [n for n in within("merged") if n != upto][-1:]
+        later = [n for n in within("changes") if not merged or n > merged[0]]
+        rows = self.spark.read.parquet(*[f"{self.folder}/merged/{n}" for n in merged], *[f"{self.folder}/changes/{n}" for n in later])
+        if self.added:
+            return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.added])
+        values = [c for c in rows.columns if c not in (*self.keys, "batch_id")]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+        return newest.select(*self.keys, "newest.*")
+
+
 def run_available(query_builder, checkpoint: str, out_dir: str, output_mode: str = "update",
                   name: str | None = None, state_partitions: int | None = None, sink=None) -> None:
     """Run a stream over everything available now and stop; resumes from ``checkpoint``.
