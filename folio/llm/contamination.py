@@ -78,8 +78,8 @@ def phrases(items: list[tuple[str, str]], size: int) -> tuple[list[bytes], list[
 
 
 def matches(numbers: np.ndarray, counts: np.ndarray, bounds: np.ndarray, places: np.ndarray, at: np.ndarray,
-            slack: int, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Phrase, start and exactness of all matches of ``numbers`` (a row of term numbers for
+            slack: int, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrase, start, place of the rarest term and exactness of all matches of ``numbers`` (a row of term numbers for
     each phrase). ``at`` gives the term at each place, the same index read the other way:
     whether a place is in a term's list is one look. ``most`` bounds the starts in memory."""
     alive = np.flatnonzero((numbers >= 0).all(axis=1))
@@ -102,7 +102,7 @@ def matches(numbers: np.ndarray, counts: np.ndarray, bounds: np.ndarray, places:
             for shift in range(1, slack + 1):
                 near |= (at[GAP + start + offset + shift] == term) | (at[GAP + start + offset - shift] == term)
             phrase, start, exact = phrase[near], start[near], exact[near]
-        yield rows[phrase], start, exact
+        yield rows[phrase], start, start + order[phrase, 0], exact
 
 
 def search(spark: SparkSession, blocks: DataFrame, items: list[tuple[str, str]], size: int, slack: int) -> DataFrame:
@@ -125,8 +125,9 @@ def search(spark: SparkSession, blocks: DataFrame, items: list[tuple[str, str]],
             at[GAP + places] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             runs, exact_in, near_in = ([set() for _ in lengths] for _ in range(3))
             for rows, of in groups:
-                for phrase, start, exact in matches(number[rows], np.diff(bounds), bounds, places, at, slack):
-                    doc = np.searchsorted(starts, start, "right") - 1
+                for phrase, start, rarest, exact in matches(number[rows], np.diff(bounds), bounds, places, at, slack):
+                    # A near match can start before its document does, but its rarest term is inside.
+                    doc = np.searchsorted(starts, rarest, "right") - 1
                     for d, s, i, e in zip(doc.tolist(), (start - starts[doc]).tolist(), of[phrase].tolist(), exact.tolist(), strict=True):
                         near_in[d].add(item_ids[i])
                         if e:
@@ -153,7 +154,7 @@ def union(runs: set[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, slack: int = 2, share: float = 0.05,
-                  most_text: int = 64 << 20) -> DataFrame:
+                  most_text: int = 8 << 20) -> DataFrame:
     """For every row of ``docs``: ``doc_id, n_words, n_hit`` (words inside a benchmark phrase
     of ``size`` words), ``items`` and ``near_items`` with exact and proximity matches, and
     ``contaminated``: at least ``share`` of the words are hit.

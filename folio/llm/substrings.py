@@ -283,9 +283,13 @@ def without_repeats(docs: DataFrame, hot: int = 20_000) -> DataFrame:
 
     A byte goes if it lies in a passage of 100 bytes that also starts earlier: in a smaller
     ``doc_id``, or before it in the same text. All passages are judged on the given texts.
-    Null texts are empty and texts below 100 bytes stay whole. ``doc_id`` must be unique.
+    Null texts are empty and texts below 100 bytes stay whole. Rows that repeat a document
+    are one document, and each gets its answer.
     Passages around anchors of more than ``hot`` stretches are compared one by one.
     """
+    given = docs.select("doc_id", "text")
+    if not docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        docs = stored(given.dropDuplicates(["doc_id"]), "single-documents")
     dealt = deal(docs)
     same = Window.partitionBy("anchor", "digest").orderBy("doc_id", "since")
     all_of = Window.partitionBy("anchor")
@@ -300,7 +304,7 @@ def without_repeats(docs: DataFrame, hot: int = 20_000) -> DataFrame:
     if not common.isEmpty():
         found = found.unionByName(compare_singly(common, docs))
     runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("since", "upto")).alias("runs"))
-    joined = docs.select("doc_id", "text").join(runs, "doc_id", "left")
+    joined = given.join(runs, "doc_id", "left")
     kind = dict(docs.dtypes)["doc_id"]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

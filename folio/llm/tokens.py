@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 # The last blank before a word starts a new unit; other white space stays where it is.
 BREAK = re.compile(r" (?=\S)")
 MARKS = string.punctuation + string.digits
-KEPT = 8 << 20  # characters
+KEPT = 12 << 20  # characters
 
 # Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
 UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -29,13 +29,13 @@ class Encoder:
     Byte-level vocabularies never merge across the blank before a word, from a letter to a
     mark or digit behind it, or across a single line break between words. Each unit is
     encoded once by the library and looked up afterwards, which gives the same ids as
-    encoding the text as a whole. After ``KEPT`` characters of new units, those not used
+    encoding the text as a whole. A text that names a special token is encoded whole. After ``KEPT`` characters of new units, those not used
     since the last ``KEPT`` are forgotten.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.starts: dict[str, bytes] = {}
@@ -74,15 +74,18 @@ class Encoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if self.size > KEPT:
             self.known, self.older, self.starts, self.size = {}, self.known, {}, 0
-        cut = [t.split(" ") for t in texts]
+        named = {i: packed(self.tokenizer.encode(t, add_special_tokens=False).ids)
+                 for i, t in enumerate(texts) if any(name in t for name in self.special)}
+        cut = [[""] if i in named else t.split(" ") for i, t in enumerate(texts)]
         firsts = [c.pop(0) for c in cut]
         new = set().union(*cut).difference(self.known)
         odd = {u for u in new if not u or u[0].isspace()}
         if odd:  # blanks before other white space don't start a unit
             for i, units in enumerate(cut):
-                if not odd.isdisjoint(units):
+                if i not in named and not odd.isdisjoint(units):
                     firsts[i], *cut[i] = BREAK.split(texts[i])
             new = set().union(*cut).difference(self.known)
         for unit in new:
             self.word(unit)
-        return [self.start(f) + b"".join(map(self.known.__getitem__, c)) for f, c in zip(firsts, cut, strict=True)]
+        return [named[i] if i in named else self.start(f) + b"".join(map(self.known.__getitem__, c))
+                for i, (f, c) in enumerate(zip(firsts, cut, strict=True))]

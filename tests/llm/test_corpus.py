@@ -53,6 +53,18 @@ def test_repeated_passages(corpus, nothing):
     assert substrings.without_repeats(nothing).count() == 0
 
 
+def test_rows_that_repeat_a_document_are_one(corpus):
+    rows, docs, _ = corpus
+    twice = docs.unionByName(docs.where("doc_id % 3 = 0"))
+    found = substrings.without_repeats(twice).withColumn("rest", F.sha2("kept", 256)).collect()
+    assert len(found) == twice.count()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["rest"]) for r in found} == brute.cut_repeats(texts(rows))
+    menus = docs.withColumn("text", F.concat(F.lit("a menu\n"), "text"))
+    judged = lambda some: {(r["doc_id"], r["n_words"], r["n_left"], r["kept"]) for r in lines.quality(some, line_limit=5).collect()}
+    assert judged(menus.unionByName(menus.where("doc_id % 3 = 0"))) == judged(menus)
+    assert all(left == n - 2 for _, n, left, _ in judged(menus) if n)
+
+
 def test_copies_of_a_common_passage_are_not_gathered(spark, monkeypatch):
     # Made-up texts: one shared passage, with different words around it.
     rng = random.Random(5)
@@ -132,6 +144,13 @@ def test_proximity_matches(spark):
     assert found == {1: ([], ["i"]), 2: ([], [])}
 
 
+def test_near_match_at_the_start_of_a_document(spark):
+    # The phrase's rarest word comes first, so the phrase would start before the document.
+    docs = spark.createDataFrame([(1, "some other words"), (2, "two one three four one three four")], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("i", "one two three four")], "item_id string, text string")
+    assert {r["doc_id"]: r["near_items"] for r in contamination.contamination(docs, benchmark).collect()} == {1: [], 2: ["i"]}
+
+
 def test_language_of_held_out_texts(corpus, nothing):
     rows, docs, _ = corpus
     held_out = F.col("doc_id") % 4 == 0
@@ -263,7 +282,6 @@ def test_encoder_gives_the_ids_of_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
     encoder, tokenizer = tokens.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     draw = random.Random(3)
     # Made-up strings: all orders of words, marks and white space.
     units = [" ", "  ", "\n", "\t", "\r\n", "\u3000", "\x1c", "a", "the", "'s", "'t", "A", "é", "ß", "中", "🙂", "\u0301", "1", "²", ".", "!", "<|endoftext|>"]
