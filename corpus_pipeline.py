@@ -8,6 +8,7 @@ executor never repeats more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.llm import contamination, fingerprints, jobs, language, mixing, sharding
 from folio.llm.texts import stored
@@ -16,12 +17,9 @@ from folio.llm.texts import stored
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter. The others get
     the predicted language as ``lang``."""
-    columns = docs.columns
-    others = [docs[c] for c in columns if c not in ("doc_id", "text", "lang")]
-    predicted = language.predict(docs, language.train(docs), [docs["text"].alias("kept_text"), *others])
-    found = predicted.where(predicted["lang_pred"] != language.UNDETERMINED)
-    renamed = {"text": "kept_text", "lang": "lang_pred"}
-    return found.select(*[found[renamed.get(c, c)].alias(c) for c in columns])
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")  # so that no name clashes
+    found = language.predict(docs, language.train(docs), [row]).where(F.col("lang_pred") != language.UNDETERMINED)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +35,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    return mixing.repeat_rows(mixing.mix(docs))
+    spare = max(docs.columns, key=len) + "_"  # the mixture has a column "mix" of its own
+    mixed = mixing.repeat_rows(mixing.mix(docs.withColumnRenamed("mix", spare)))
+    return mixed.withColumnRenamed(spare, "mix").select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
