@@ -31,6 +31,7 @@ SPAN = LENGTH - PIECE + 1  # anchors in a passage
 LONGEST = SPAN  # passages in a stretch: as many as can share an anchor without a period
 CHUNK = 1 << 14  # bytes worked on at once, small enough for a processor cache
 TOGETHER = 800  # stretches compared at once, for the same reason
+KNOWN = 1 << 18  # passages whose first place a task remembers
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -254,27 +255,47 @@ def compare(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 def compare_singly(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The same as ``compare`` for stretches around very common anchors. Each passage is
-    known by a digest of 128 bits, and only the first place of each digest is gathered, so
-    no task holds all copies of a passage."""
+    known by a digest of 128 bits.
+
+    A task remembers where it first met each of the last ``KNOWN`` passages. Later places of
+    these are repeated for certain and are passed on as runs, under keys of their own, so
+    the copies of a common passage don't meet in one task."""
     kind = dict(docs.dtypes)["doc_id"]
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("since", "number")).alias("wanted"))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = lambda content: hashlib.blake2b(content, digest_size=16).digest()
+        first: dict[bytes, tuple] = {}
         for batch in parts(batches, most=1 << 20):
-            for at, (text, some) in enumerate(zip(batch.column("text"), batch.column("wanted"), strict=True)):
+            ids = batch.column("doc_id")
+            for at, (doc, text, some) in enumerate(zip(ids.to_pylist(), batch.column("text"), batch.column("wanted"), strict=True)):
                 raw, some = text.as_buffer().to_pybytes(), some.values.flatten()
-                places = np.concatenate([np.arange(a, a + n) for a, n in zip(*(c.to_pylist() for c in some), strict=True)])
+                places = np.concatenate([np.arange(a, a + n) for a, n in sorted(zip(*(c.to_pylist() for c in some), strict=True))])
                 for k in range(0, len(places), CHUNK):
-                    since = places[k:k + CHUNK]
-                    found = [hashlib.blake2b(raw[i:i + LENGTH], digest_size=16).digest() for i in since.tolist()]
-                    yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(np.full(len(since), at))),
-                                           "since": pa.array(since, pa.int64()), "passage": pa.array(found, pa.binary())})
-
-    passages = stored(docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(digests, f"doc_id {kind}, since long, passage binary"), "passages")
-    first = stored(passages.groupBy("passage").agg(F.min(F.struct("doc_id", "since")).alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("passage", "first"), "first-passages")
-    later = passages.join(first, "passage").where(F.struct("doc_id", "since") != F.col("first"))
-    return later.select("doc_id", "since", (F.col("since") + LENGTH).alias("upto"))
+                    since, sure, keys = [], [], []
+                    for place in places[k:k + CHUNK].tolist():
+                        passage = digest(raw[place:place + LENGTH])
+                        if first.setdefault(passage, (doc, place)) >= (doc, place):
+                            first[passage] = doc, place
+                            since.append(place)
+                            sure.append(0)
+                            keys.append(passage)
+                        elif since and sure[-1] and since[-1] + sure[-1] == place:
+                            sure[-1] += 1
+                        else:
+                            since.append(place)
+                            sure.append(1)
+                            keys.append(digest(f"{doc} {place}".encode()))
+                    if len(first) > KNOWN:
+                        first.clear()
+                    high, low = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2).T.copy()
+                    yield pa.record_batch({"doc_id": ids.take(pa.array(np.full(len(since), at))), "since": pa.array(since, pa.int64()),
+                                           "sure": pa.array(sure, pa.int32()), "high": pa.array(high), "low": pa.array(low)})
+
+    passages = docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(digests, f"doc_id {kind}, since long, sure int, high long, low long")
+    turn = F.row_number().over(Window.partitionBy("high", "low").orderBy("doc_id", "since"))
+    later = passages.withColumn("turn", turn).where("turn > 1 or sure > 0")
+    return later.select("doc_id", "since", (F.col("since") + F.greatest("sure", F.lit(1)) - 1 + LENGTH).alias("upto"))
 
 
 def without_repeats(docs: DataFrame, hot: int = 20_000) -> DataFrame:
