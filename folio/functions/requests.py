@@ -61,8 +61,8 @@ def is_object(variant: Column) -> Column:
 
 _SPARK_TYPES = {"string": "string", "int": "int", "bigint": "bigint", "boolean": "boolean"}
 _INT_MAX = 2147483647
-# Larger quantities count as this many units: more than any stock, and sums still fit.
-MOST_UNITS = 1 << 53
+# The largest value of a bigint column; whole numbers beyond it are stored as this value.
+MOST_UNITS = (1 << 63) - 1
 
 
 def _is_whole(value) -> bool:
@@ -118,10 +118,11 @@ def _body_parser(columns: tuple[tuple[str, str], ...]):
             problem, obj = _check_body(a, b)
             obj = obj or {}
             rows.append([_typed(obj.get(name), t) for name, t in columns] + [problem])
-        frame = pd.DataFrame(rows, columns=[n for n, _ in columns] + ["problem"])
+        # As objects, since numbers beside nulls would become floats and lose digits.
+        frame = pd.DataFrame(rows, columns=[n for n, _ in columns] + ["problem"], dtype=object)
         for name, t in columns:
             if t in ("int", "bigint"):
-                frame[name] = frame[name].astype("Int64")
+                frame[name] = pd.array(frame[name].tolist(), dtype="Int64")
             elif t == "boolean":
                 frame[name] = frame[name].astype("boolean")
         return frame

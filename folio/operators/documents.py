@@ -110,12 +110,13 @@ def order_summaries(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
 def cart_documents(items: DataFrame, products: DataFrame, images: DataFrame,
                    default_url: str = DEFAULT_COVER) -> DataFrame:
     """Each non-empty cart's lines by product id, with the product's current title, price,
-    discount and thumbnail. ``items`` has cart_id, product_id, quantity."""
+    discount and thumbnail. ``items`` has cart_id, product_id, quantity; one beyond the
+    largest bigint is shown as that."""
     thumbs = product_thumbnail(products, images, default_url)
     current = products.select(F.col("id").alias("product_id"), "title", "price", "discount")
     lines = items.join(current, "product_id").join(thumbs, "product_id", "left")
     item = F.struct("product_id", "title", "price", "discount",
-                    F.col("quantity").cast("long").alias("quantity"), "thumbnail")
+                    F.least("quantity", F.lit((1 << 63) - 1)).cast("long").alias("quantity"), "thumbnail")
     return sorted_children(lines, "cart_id", "product_id", item, "items")
 
 
