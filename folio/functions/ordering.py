@@ -72,8 +72,8 @@ def stable_hash_order(seed: int, key: str) -> Column:
 
 
 def running_sum(df: DataFrame, keys: list[str] | str, order: str, value: Column, name: str,
-                inclusive: bool = False, block: int = 1 << 20) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over earlier rows (smaller ``order``; with
+                inclusive: bool = False, block: int = 1 << 20, kind: str = "long") -> DataFrame:
+    """Add ``name``, of type ``kind``: the sum of ``value`` over earlier rows (smaller ``order``; with
     ``inclusive`` also this row) of the same ``keys``.
 
     A window over a whole key would put one very active key in one task. Instead
@@ -91,7 +91,7 @@ def running_sum(df: DataFrame, keys: list[str] | str, order: str, value: Column,
     inside = Window.partitionBy(*keys, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
     counted = cut.withColumn("__in", F.coalesce(F.sum("__val").over(inside), F.lit(0)))
     return (counted.join(offsets, [*keys, "__blk"])
-            .withColumn(name, (F.col("__off") + F.col("__in")).cast("long"))
+            .withColumn(name, (F.col("__off") + F.col("__in")).cast(kind))
             .drop("__blk", "__val", "__off", "__in"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import inventory, orders
+from folio.operators import inventory, orders, valuation
 from folio.sources.files import saved
 from folio.sources.tables import Tables
 
@@ -141,3 +141,25 @@ u AS (SELECT o.id AS order_id, o.user_id, k.id AS coupon_id, o.discount, ROW_NUM
       WINDOW w AS (PARTITION BY o.user_id, k.id ORDER BY o.created_at, o.id))
 SELECT order_id, user_id, coupon_id, use_number, first_order_id, discount FROM u WHERE use_number > 1
 """
+
+
+def stock_valuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock receipt with what its units earned so far and what is left of them."""
+    t = Tables(spark, tables_dir)
+    return valuation.stock_valuation(t.product_cost, t.order_details, t.shop_orders)
+
+
+STOCK_VALUATION_SQL = """
+WITH l AS (SELECT DISTINCT id, product_id, order_id, created_at, price - discount AS net, quantity FROM order_details),
+s AS (SELECT product_id, net, SUM(quantity) OVER w AS upto, quantity FROM l
+      WHERE product_id IS NOT NULL AND quantity >= 1 AND (order_id IS NULL OR order_id NOT IN (SELECT id FROM shop_orders WHERE status = 0))
+      WINDOW w AS (PARTITION BY product_id ORDER BY created_at, id)),
+r AS (SELECT id, product_id, cost, quantity, SUM(quantity) OVER (PARTITION BY product_id ORDER BY created_at, id) AS upto FROM product_cost
+      WHERE product_id IS NOT NULL AND quantity >= 1),
+m AS (SELECT r.id, r.product_id, r.cost, r.quantity, s.net,
+             CASE WHEN s.upto IS NOT NULL THEN least(r.upto, s.upto) - greatest(r.upto - r.quantity, s.upto - s.quantity) END AS units
+      FROM r LEFT JOIN s ON s.product_id = r.product_id AND s.upto - s.quantity < r.upto AND r.upto - r.quantity < s.upto),
+g AS (SELECT id, product_id, cost, quantity, CAST(coalesce(SUM(units), 0) AS BIGINT) AS units_sold, coalesce(SUM(units * net), 0) AS revenue FROM m GROUP BY ALL)
+SELECT id AS receipt_id, product_id, units_sold, revenue, revenue - units_sold * cost AS profit,
+       quantity - units_sold AS units_left, (quantity - units_sold) * cost AS value_left FROM g
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.operators import maintenance, reviews
 from folio.sources.files import saved
@@ -49,3 +50,22 @@ SELECT r.id AS publisher_id, r.id NOT IN (SELECT publisher_id FROM blocked) AS d
   (SELECT COUNT(*) FROM product_cost c JOIN gone g ON g.product_id = c.product_id WHERE g.publisher_id = r.id) AS receipts_nulled
 FROM roots r
 """
+
+
+def catalogue_merge_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge categories and publishers entered more than once under the same name. Writes both and
+    the products with their new references, and reports every entry."""
+    t = Tables(spark, tables_dir)
+    merged = saved(spark, maintenance.catalogue_merge(t.categories, t.publishers, t.products), "catalogue-merge", target)
+    report = lambda table, entries, column: maintenance.merge_report(entries, column, t.products, merged["products"]).select(F.lit(table).alias("table_name"), "*")
+    return report("categories", t.categories, "category_id").unionByName(report("publishers", t.publishers, "publisher_id"))
+
+
+CATALOGUE_MERGE_SQL = r"""
+WITH e AS (SELECT 'categories' AS table_name, id, name FROM categories UNION ALL SELECT 'publishers', id, name FROM publishers),
+n AS (SELECT table_name, id, replace(strip_accents(lower(trim(regexp_replace(name, '\s+', ' ', 'g')))), 'đ', 'd') AS name FROM e),
+k AS (SELECT table_name, id, min(id) OVER (PARTITION BY table_name, name) AS kept_id FROM n),
+u AS (SELECT 'categories' AS table_name, category_id AS id FROM products UNION ALL SELECT 'publishers', publisher_id FROM products),
+b AS (SELECT k.*, COUNT(u.id) AS products_before FROM k LEFT JOIN u USING (table_name, id) GROUP BY ALL)
+SELECT *, CAST(CASE WHEN id = kept_id THEN SUM(products_before) OVER (PARTITION BY table_name, kept_id) ELSE 0 END AS BIGINT) AS products_after FROM b
+"""
