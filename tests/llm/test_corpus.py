@@ -6,6 +6,7 @@ import zlib
 
 import brute
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,6 +152,14 @@ def test_near_match_at_the_start_of_a_document(spark):
     assert {r["doc_id"]: r["near_items"] for r in contamination.contamination(docs, benchmark).collect()} == {1: [], 2: ["i"]}
 
 
+def test_blocks_of_the_index_are_written_one_at_a_time(spark):
+    docs = spark.createDataFrame([(i, "some words " * 400_000) for i in range(3)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("i", "never seen")], "item_id string, text string")
+    files = contamination.contamination(docs, benchmark).inputFiles()
+    stored = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in files]
+    assert sum(m.num_rows for m in stored) == sum(m.num_row_groups for m in stored if m.num_rows) == 3
+
+
 def test_language_of_held_out_texts(corpus, nothing):
     rows, docs, _ = corpus
     held_out = F.col("doc_id") % 4 == 0
