@@ -76,6 +76,15 @@ def test_languages_and_shards(spark, tables):
     assert sorted((r["shard"], r["slot"]) for r in shards) == [(s, k) for s, n in enumerate(counts) for k in range(n)]
 
 
+def test_shards_hold_whole_documents(spark, tables, monkeypatch):
+    folder, docs = tables
+    shuffled = []
+    shuffle = jobs.sharding.shuffle_into_shards
+    monkeypatch.setattr(jobs.sharding, "shuffle_into_shards", lambda rows: shuffled.append(rows) or shuffle(rows))
+    jobs.shards_job(spark, folder)
+    assert sorted((r["doc_id"], r["text"]) for r in shuffled[0].where("text is not null").collect()) == [(i, t) for i, t, *_ in docs if t is not None]
+
+
 def test_benchmark_and_copies(spark, tables):
     folder, docs = tables
     texts = [(i, text) for i, text, *_ in docs]
