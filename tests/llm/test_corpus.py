@@ -251,6 +251,13 @@ def test_boilerplate_is_counted_by_documents(spark):
     assert {r["n_left"] for r in lines.quality(pages).collect()} == {1}
 
 
+def test_boilerplate_is_cut_from_the_texts(spark):
+    # Made-up pages of one host with the same first and last line.
+    pages = [(i, f"Home | News\nown {chr(97 + i) * 3}\n\nHOME news", "host") for i in range(22)] + [(50, None, "host"), (51, "home news", None)]
+    found = {r["doc_id"]: (r["text"], r["n_left"]) for r in lines.quality(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
+    assert found == {i: (f"own {chr(97 + i) * 3}\n", 2) for i in range(22)} | {50: (None, 0), 51: ("home news", 2)}
+
+
 def test_archive_gives_all_ids_back(spark, corpus, nothing):
     rows, docs, _ = corpus
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
