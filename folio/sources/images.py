@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ALLOWED = {".jpg": "jpeg", ".png": "png"}
 # File signatures: JPEG starts FF D8 FF; PNG starts 89 50 4E 47 0D 0A 1A 0A.
 SIGNATURES = {"jpeg": "FFD8FF", "png": "89504E470D0A1A0A"}
+TASKS_PER_CORE = 8  # at most so many tasks read a folder
 
 
 def image_file_screen(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
@@ -18,7 +19,8 @@ def image_file_screen(spark: SparkSession, folder: str, mode: str = "reference")
     the detected type (``.jpeg`` never passes). ``corrected``: the extension is
     lower-cased and ``.jpeg`` counts as ``.jpg`` first.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    # Spark puts only some 30 small files into a task; a large folder would become mostly task overhead.
+    files = spark.read.format("binaryFile").load(folder).select("path", "content").coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     head = F.hex(F.substring("content", 1, 8))
     detected = F.when(head.startswith(SIGNATURES["png"]), F.lit("png")) \
         .when(head.startswith(SIGNATURES["jpeg"]), F.lit("jpeg"))
