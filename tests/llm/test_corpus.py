@@ -160,6 +160,15 @@ def test_blocks_of_the_index_are_written_one_at_a_time(spark):
     assert sum(m.num_rows for m in stored) == sum(m.num_row_groups for m in stored if m.num_rows) == 3
 
 
+
+def test_index_files_hold_no_statistics(spark):
+    """A writer would keep those of every row, as large as the rows, until the file is complete."""
+    docs = spark.createDataFrame([(i, f"made up words {i}") for i in range(4)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("i", "made up words")], "item_id string, text string")
+    for file in contamination.contamination(docs, benchmark).inputFiles():
+        group = pq.read_metadata(file.removeprefix("file:")).row_group(0)
+        assert not any(group.column(c).is_stats_set for c in range(group.num_columns))
+
 def test_language_of_held_out_texts(corpus, nothing):
     rows, docs, _ = corpus
     held_out = F.col("doc_id") % 4 == 0
