@@ -40,6 +40,7 @@ class VersionStore:
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._list = self._hadoop.Path(f"{self.folder}/versions")
         self._files = self._list.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._unpublished: set[str] = set()  # data folders written here that no version names yet
 
     def versions(self) -> list[int]:
         """The numbers of all published versions, in order."""
@@ -72,9 +73,16 @@ class VersionStore:
 
         with ThreadPoolExecutor(4) as pool:
             list(pool.map(save, tables))
+        self._unpublished.update(parts.values())
         columns = {name: StructType([StructField(f.name, f.dataType) for f in df.schema]) for name, df in tables.items()}
         return Version(0, "", {name: [part] for name, part in parts.items()}, {name: schema.json() for name, schema in columns.items()})
 
+    def discard(self, written: Version) -> None:
+        """Remove data that this store wrote and has not published."""
+        for part in {part for parts in written.parts.values() for part in parts} & self._unpublished:
+            self._files.delete(self._hadoop.Path(f"{self.folder}/{part}"), True)
+            self._unpublished.remove(part)
+
     def publish(self, run: str, *written: Version) -> Version:
         """Make the data of ``written`` the next version. Tables that several of them hold have the
         rows of all. Fails if another run has published that version in the meantime."""
@@ -100,6 +108,7 @@ class VersionStore:
             context.rename(draft, self._hadoop.Path(f"{self.folder}/versions/{number:08d}.json"), options)
         except Py4JJavaError as error:
             raise RuntimeError(f"version {number} of {self.folder} was published by another run") from error
+        self._unpublished.difference_update(*parts.values())
         return version
 
 
