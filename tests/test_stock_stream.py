@@ -44,6 +44,12 @@ def test_movements_in_any_order(spark, tmp_path, arrive):
     assert stock() == {"p": (78, 99), "q": (9, 9)}
 
 
+def test_batches_save_only_what_changed(spark, tmp_path, arrive):
+    arrive("lines", "order_details", {"id": "l", "product_id": "p", "quantity": 1})
+    counters.run_best_sellers(spark, str(tmp_path / "lines"), str(tmp_path / "checkpoint"), str(tmp_path / "out"), 1)
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+
+
 @pytest.mark.parametrize("added", [None, ["n"]])
 def test_state_is_merged_while_the_stream_goes_on(spark, tmp_path, added):
     state = RunningState(spark, str(tmp_path / "state"), ["k"], added, merge_every=3)
