@@ -44,6 +44,15 @@ def test_movements_in_any_order(spark, tmp_path, arrive):
     assert stock() == {"p": (78, 99), "q": (9, 9)}
 
 
+def test_state_of_movements_holds_each_line_once_beside_the_join(spark, tmp_path, arrive):
+    folders = [str(tmp_path / n) for n in ("receipts", "lines", "cancels", "deleted", "checkpoint", "out")]
+    arrive("lines", "order_details", {"id": "l", "order_id": "o", "product_id": "p", "quantity": 1})
+    counters.run_stock_movements(spark, *folders, state_partitions=1)
+    states = spark.read.format("state-metadata").load(folders[4])
+    # Receipts, lines, deletions, cancels, and the lines of cancelled orders.
+    assert states.where("operatorName like 'dedupe%'").select("operatorId").distinct().count() == 5
+
+
 def test_batches_save_only_what_changed(spark, tmp_path, arrive):
     arrive("lines", "order_details", {"id": "l", "product_id": "p", "quantity": 1})
     counters.run_best_sellers(spark, str(tmp_path / "lines"), str(tmp_path / "checkpoint"), str(tmp_path / "out"), 1)
